@@ -197,3 +197,89 @@ def customer_daily_clv(orders: DataFrame) -> DataFrame:
     return attach_one_row(out, analysis_date(orders)).select(
         "user_id", "order_date", "daily_order_count", "daily_item_revenue", "daily_option_revenue",
         "daily_revenue", "cumulative_order_count", "customer_lifetime_value", "analysis_date")
+
+
+# Reference SQL (DuckDB dialect) reading the Gold views by name. Gaps use a
+# lag window and ranks use window functions, independently of the plans above.
+
+def _half_up(numerator: str, denominator: str) -> str:
+    """SQL for ``numerator / denominator`` rounded half up to a whole number (integral inputs)."""
+    return (f"(CASE WHEN ({numerator}) < 0 THEN -1 ELSE 1 END) * "
+            f"((2 * abs(CAST({numerator} AS HUGEINT)) + CAST({denominator} AS HUGEINT)) "
+            f"// (2 * CAST({denominator} AS HUGEINT)))")
+
+
+CUSTOMER_MEASURES_SQL = f"""
+SELECT c.*, g.average_gap_days, c.lifetime_order_count - 1 AS gap_count,
+       CASE WHEN prior_period_revenue > 0 THEN CAST(
+         {_half_up('(recent_period_revenue - prior_period_revenue) * 1000000', 'prior_period_revenue * 100')}
+         AS DECIMAL(38,0)) * 0.01 END::DECIMAL(28,2) AS spend_change_percent,
+       CASE WHEN prior_period_revenue > 0 THEN 'COMPARABLE' ELSE 'NO_PRIOR_PERIOD_SPEND' END
+         AS spend_change_status
+FROM (
+  SELECT user_id, min(creation_time_utc) AS first_order_timestamp, max(creation_time_utc) AS last_order_timestamp,
+         count(*) AS lifetime_order_count, CAST(sum(order_revenue) AS DECIMAL(20,2)) AS lifetime_revenue,
+         CAST(CAST({_half_up('sum(order_revenue) * 100', 'count(*)')} AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2))
+           AS average_order_value,
+         count(*) FILTER (WHERE order_date >= a - ({{rfm}} - 1)) AS rfm_frequency,
+         CAST(coalesce(sum(order_revenue) FILTER (WHERE order_date >= a - ({{rfm}} - 1)), 0) AS DECIMAL(20,2))
+           AS rfm_monetary,
+         CAST(coalesce(sum(order_revenue) FILTER (WHERE order_date >= a - ({{spend}} - 1)), 0) AS DECIMAL(20,2))
+           AS recent_period_revenue,
+         CAST(coalesce(sum(order_revenue) FILTER (WHERE order_date BETWEEN a - (2 * {{spend}} - 1)
+                                                   AND a - {{spend}}), 0) AS DECIMAL(20,2)) AS prior_period_revenue,
+         CAST(a - CAST(max(creation_time_utc) AS DATE) AS INTEGER) AS days_since_last_order,
+         CASE WHEN bool_or(is_loyalty) THEN 'HAS_LOYALTY_ACTIVITY' ELSE 'NO_LOYALTY_ACTIVITY' END
+           AS loyalty_activity_group,
+         a AS analysis_date, {{rfm}} AS rfm_lookback_days, {{spend}} AS spend_period_days,
+         {{churn}} AS churn_threshold_days
+  FROM gold_fact_order, (SELECT max(order_date) AS a FROM gold_fact_order)
+  WHERE user_id IS NOT NULL GROUP BY user_id, a
+) c
+LEFT JOIN (
+  SELECT user_id, CAST({_half_up('sum(gap) * 100', 'count(gap)')} AS DOUBLE) / 100 AS average_gap_days
+  FROM (SELECT user_id, CAST(creation_time_utc AS DATE) - CAST(lag(creation_time_utc) OVER (
+               PARTITION BY user_id ORDER BY creation_time_utc, order_id) AS DATE) AS gap
+        FROM gold_fact_order WHERE user_id IS NOT NULL)
+  GROUP BY user_id HAVING count(gap) > 0
+) g USING (user_id)
+""".format(rfm=365, spend=90, churn=45)
+
+CUSTOMER_PROFILE_SQL = """
+SELECT *, CASE WHEN days_since_last_order > churn_threshold_days THEN 'AT_RISK' ELSE 'ACTIVE' END AS churn_status,
+       CASE WHEN rfm_recency_score >= 4 AND rfm_frequency_score >= 4 AND rfm_monetary_score >= 4 THEN 'VIP'
+            WHEN lifetime_order_count = 1 AND days_since_last_order <= churn_threshold_days THEN 'NEW_CUSTOMER'
+            WHEN days_since_last_order > churn_threshold_days THEN 'CHURN_RISK'
+            ELSE 'OTHER_ACTIVE' END AS customer_segment
+FROM (
+  SELECT *, CASE clv_quintile WHEN 5 THEN 'HIGH' WHEN 1 THEN 'LOW' ELSE 'MEDIUM' END AS clv_tier
+  FROM (
+    SELECT m.*,
+      CAST(CASE WHEN n = 1 THEN 1 ELSE least(5, 5 * (row_number() OVER (ORDER BY days_since_last_order DESC, user_id) - 1)
+                // (n - 1) + 1) END AS INTEGER) AS rfm_recency_score,
+      CAST(CASE WHEN n = 1 THEN 1 ELSE least(5, 5 * (row_number() OVER (ORDER BY rfm_frequency, user_id) - 1)
+                // (n - 1) + 1) END AS INTEGER) AS rfm_frequency_score,
+      CAST(CASE WHEN n = 1 THEN 1 ELSE least(5, 5 * (row_number() OVER (ORDER BY rfm_monetary, user_id) - 1)
+                // (n - 1) + 1) END AS INTEGER) AS rfm_monetary_score,
+      CAST(ntile(5) OVER (ORDER BY lifetime_revenue, user_id) AS INTEGER) AS clv_quintile
+    FROM customer_measures m, (SELECT count(*) AS n FROM customer_measures)
+  )
+)
+"""
+
+CUSTOMER_DAILY_CLV_SQL = """
+SELECT user_id, order_date, daily_order_count, daily_item_revenue, daily_option_revenue, daily_revenue,
+       CAST(sum(daily_order_count) OVER w AS BIGINT) AS cumulative_order_count,
+       CAST(sum(daily_revenue) OVER w AS DECIMAL(20,2)) AS customer_lifetime_value,
+       (SELECT max(order_date) FROM gold_fact_order) AS analysis_date
+FROM (
+  SELECT user_id, order_date, count(*) AS daily_order_count,
+         CAST(sum(item_revenue) AS DECIMAL(20,2)) AS daily_item_revenue,
+         CAST(sum(option_revenue) AS DECIMAL(20,2)) AS daily_option_revenue,
+         CAST(sum(order_revenue) AS DECIMAL(20,2)) AS daily_revenue
+  FROM gold_fact_order WHERE user_id IS NOT NULL GROUP BY user_id, order_date
+)
+WINDOW w AS (PARTITION BY user_id ORDER BY order_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+CUSTOMER_VIEWS = [("customer_measures", CUSTOMER_MEASURES_SQL), ("customer_profile", CUSTOMER_PROFILE_SQL)]

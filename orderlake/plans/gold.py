@@ -215,3 +215,87 @@ def reconciliation_checks(silver_items: DataFrame, silver_options: DataFrame, su
                      for name, (left, right) in zip(RECONCILIATION_CHECKS, pairs)])
     return (totals.select(F.inline(rows))
             .withColumn("passed", F.col("left_value") == F.col("right_value")))
+
+
+# Reference SQL (DuckDB dialect) reading the Silver views by name.
+
+OPTION_SUMMARY_SQL = """
+SELECT order_id, lineitem_id, CAST(sum(option_price) AS DECIMAL(20,2)) AS option_revenue,
+       CAST(sum(option_quantity) AS BIGINT) AS option_quantity, count(*) AS option_row_count,
+       count(*) FILTER (WHERE list_contains(_quality_flag_codes, 'REPEATED_SOURCE_OCCURRENCE'))
+         AS repeated_option_occurrence_count
+FROM silver_order_item_options WHERE _quality_status = 'ACCEPTED'
+GROUP BY order_id, lineitem_id
+"""
+
+FACT_ORDER_LINE_SQL = """
+SELECT l.app_name, l.restaurant_id, l.creation_time_utc, l._order_date AS order_date, l.order_id, l.user_id,
+       l.printed_card_number, l.is_loyalty, l.currency, l.lineitem_id, l.item_category, l.item_name,
+       CAST(l.item_price AS DECIMAL(20,2)) AS item_revenue, CAST(l.item_quantity AS BIGINT) AS item_quantity,
+       CAST(coalesce(s.option_revenue, 0) AS DECIMAL(20,2)) AS option_revenue,
+       CAST(coalesce(s.option_quantity, 0) AS BIGINT) AS option_quantity,
+       CAST(coalesce(s.option_row_count, 0) AS BIGINT) AS option_row_count,
+       CAST(coalesce(s.repeated_option_occurrence_count, 0) AS BIGINT) AS repeated_option_occurrence_count,
+       l._date_dimension_match AS date_dimension_match, l._quality_flag_codes AS silver_quality_flag_codes,
+       CAST(l.item_price + coalesce(s.option_revenue, 0) AS DECIMAL(20,2)) AS line_revenue,
+       coalesce(s.repeated_option_occurrence_count, 0) > 0 AS has_repeated_options,
+       year(l._order_date) AS order_year, month(l._order_date) AS order_month,
+       weekofyear(l._order_date) AS order_week, dayname(l._order_date) AS order_day_of_week,
+       dayofweek(l._order_date) IN (0, 6) AS order_is_weekend,
+       coalesce(d.is_holiday, false) AS is_holiday, d.holiday_name
+FROM silver_order_items l
+LEFT JOIN option_summary s ON l.order_id = s.order_id AND l.lineitem_id = s.lineitem_id
+LEFT JOIN (SELECT date_key, is_holiday, holiday_name FROM silver_date_dim
+           WHERE _quality_status = 'ACCEPTED') d ON l._order_date = d.date_key
+WHERE l._quality_status = 'ACCEPTED'
+"""
+
+FACT_ORDER_SQL = """
+SELECT order_id, max(app_name) AS app_name, max(restaurant_id) AS restaurant_id,
+       max(creation_time_utc) AS creation_time_utc, max(order_date) AS order_date, max(user_id) AS user_id,
+       bool_or(is_loyalty) AS is_loyalty, max(currency) AS currency, max(order_year) AS order_year,
+       max(order_month) AS order_month, max(order_week) AS order_week,
+       max(order_day_of_week) AS order_day_of_week, bool_or(order_is_weekend) AS order_is_weekend,
+       bool_or(date_dimension_match) AS date_dimension_match, bool_or(is_holiday) AS is_holiday,
+       max(holiday_name) AS holiday_name,
+       CAST(sum(item_revenue) AS DECIMAL(20,2)) AS item_revenue,
+       CAST(sum(option_revenue) AS DECIMAL(20,2)) AS option_revenue,
+       CAST(sum(line_revenue) AS DECIMAL(20,2)) AS order_revenue, count(*) AS line_count,
+       CAST(sum(item_quantity) AS BIGINT) AS item_quantity, CAST(sum(option_quantity) AS BIGINT) AS option_quantity,
+       CAST(sum(option_row_count) AS BIGINT) AS option_row_count,
+       CAST(sum(repeated_option_occurrence_count) AS BIGINT) AS repeated_option_occurrence_count,
+       bool_or(has_repeated_options) AS has_repeated_options, max(user_id) IS NOT NULL AS has_identified_customer
+FROM gold_fact_order_line GROUP BY order_id
+"""
+
+DAILY_SALES_SQL = """
+SELECT order_date, order_year, order_month, order_week, order_day_of_week, order_is_weekend,
+       date_dimension_match, is_holiday, holiday_name, restaurant_id, app_name, item_category, is_loyalty,
+       currency, CAST(sum(item_revenue) AS DECIMAL(20,2)) AS item_revenue,
+       CAST(sum(option_revenue) AS DECIMAL(20,2)) AS option_revenue,
+       CAST(sum(line_revenue) AS DECIMAL(20,2)) AS total_revenue, count(DISTINCT order_id) AS order_count,
+       count(*) AS line_count, CAST(sum(item_quantity) AS BIGINT) AS units_sold,
+       count(DISTINCT user_id) AS identified_customer_count,
+       CAST(sum(option_row_count) AS BIGINT) AS option_row_count,
+       CAST(sum(repeated_option_occurrence_count) AS BIGINT) AS repeated_option_occurrence_count
+FROM gold_fact_order_line
+GROUP BY ALL
+"""
+
+ORDER_HEADER_CONFLICTS_SQL = """
+SELECT * FROM (
+  SELECT order_id, count(*) AS line_count,
+         count(DISTINCT app_name) > 1 AS app_name_conflict,
+         count(DISTINCT restaurant_id) > 1 AS restaurant_id_conflict,
+         count(DISTINCT creation_time_utc) > 1 AS creation_time_conflict,
+         count(DISTINCT user_id) > 1 AS user_id_conflict,
+         count(DISTINCT is_loyalty) > 1 AS is_loyalty_conflict,
+         count(DISTINCT currency) > 1 AS currency_conflict,
+         count(user_id) > 0 AND count(user_id) < count(*) AS mixed_user_nulls
+  FROM silver_order_items WHERE _quality_status = 'ACCEPTED' GROUP BY order_id
+) WHERE app_name_conflict OR restaurant_id_conflict OR creation_time_conflict OR user_id_conflict
+     OR is_loyalty_conflict OR currency_conflict OR mixed_user_nulls
+"""
+
+GOLD_VIEWS = [("option_summary", OPTION_SUMMARY_SQL), ("gold_fact_order_line", FACT_ORDER_LINE_SQL),
+              ("gold_fact_order", FACT_ORDER_SQL), ("gold_daily_sales", DAILY_SALES_SQL)]
