@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.sqltext import with_views
-from .plans import customers, gold, reports, silver
+from .plans import audit, customers, gold, landing, profiling, reports, silver
 from .plans.workload import OrderWorkload
-from .sources.tables import ORDER_ITEM_OPTIONS, read_sources
+from .sources.tables import (DATE_DIM, LANDED_FILES, ORDER_ITEM_OPTIONS, ORDER_ITEMS, RUN_MANIFESTS, read_sources,
+                             read_table)
 
 
 def workload(spark: SparkSession, root: str) -> OrderWorkload:
@@ -275,3 +276,96 @@ CLV_EVOLUTION_SUMMARY_SQL = _sql(reports.CLV_EVOLUTION_SUMMARY_SQL)
 MONTHLY_COVERAGE_SQL = _sql(reports.MONTHLY_COVERAGE_SQL)
 RECENT_MONTHS_SQL = _sql(reports.RECENT_MONTHS_SQL)
 CUSTOMER_DISPLAY_LABELS_SQL = _sql(reports.CUSTOMER_DISPLAY_LABELS_SQL)
+
+
+# Source profiling and investigation
+
+def duplicate_row_stats(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.duplicate_row_stats(read_sources(spark, root))
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.column_profile(read_sources(spark, root))
+
+
+def column_samples(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.column_samples(read_sources(spark, root))
+
+
+def candidate_key_checks(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.candidate_key_checks(read_sources(spark, root))
+
+
+def relationship_checks(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.relationship_checks(read_sources(spark, root))
+
+
+def date_range_summary(spark: SparkSession, root: str) -> DataFrame:
+    src = read_sources(spark, root)
+    return profiling.date_range_summary(src[ORDER_ITEMS], src[DATE_DIM])
+
+
+def date_coverage_by_year(spark: SparkSession, root: str) -> DataFrame:
+    src = read_sources(spark, root)
+    return profiling.date_coverage_by_year(src[ORDER_ITEMS], src[DATE_DIM])
+
+
+def exception_summary(spark: SparkSession, root: str) -> DataFrame:
+    src = read_sources(spark, root)
+    return profiling.exception_summary(src[ORDER_ITEMS], src[ORDER_ITEM_OPTIONS])
+
+
+def price_quantity_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.price_quantity_comparison(read_table(spark, root, ORDER_ITEMS))
+
+
+def top_price_examples(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.top_price_examples(profiling.price_quantity_comparison(read_table(spark, root, ORDER_ITEMS)))
+
+
+def revenue_logic_summary(spark: SparkSession, root: str) -> DataFrame:
+    src = read_sources(spark, root)
+    return profiling.revenue_logic_summary(src[ORDER_ITEMS], src[ORDER_ITEM_OPTIONS])
+
+
+DUPLICATE_ROW_STATS_SQL = profiling.DUPLICATE_ROW_STATS_SQL
+COLUMN_PROFILE_SQL = profiling.COLUMN_PROFILE_SQL
+COLUMN_SAMPLES_SQL = profiling.COLUMN_SAMPLES_SQL
+CANDIDATE_KEY_CHECKS_SQL = profiling.CANDIDATE_KEY_CHECKS_SQL
+RELATIONSHIP_CHECKS_SQL = profiling.RELATIONSHIP_CHECKS_SQL
+DATE_RANGE_SUMMARY_SQL = profiling.DATE_RANGE_SUMMARY_SQL
+DATE_COVERAGE_BY_YEAR_SQL = profiling.DATE_COVERAGE_BY_YEAR_SQL
+EXCEPTION_SUMMARY_SQL = profiling.EXCEPTION_SUMMARY_SQL
+PRICE_QUANTITY_COMPARISON_SQL = profiling.PRICE_QUANTITY_COMPARISON_SQL
+TOP_PRICE_EXAMPLES_SQL = profiling.TOP_PRICE_EXAMPLES_SQL
+REVENUE_LOGIC_SUMMARY_SQL = profiling.REVENUE_LOGIC_SUMMARY_SQL
+
+
+# Landed files and run manifests
+
+def read_landed_csv(spark: SparkSession, root: str) -> DataFrame:
+    return landing.read_landed_csv(read_table(spark, root, LANDED_FILES))
+
+
+def landed_file_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    return landing.landed_file_fingerprints(read_table(spark, root, LANDED_FILES))
+
+
+def source_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return landing.source_inventory(read_table(spark, root, LANDED_FILES))
+
+
+def prepare_date_dim_load(spark: SparkSession, root: str) -> DataFrame:
+    return landing.prepare_date_dim(read_table(spark, root, LANDED_FILES))[1]
+
+
+def prepare_order_items_load(spark: SparkSession, root: str) -> DataFrame:
+    return landing.prepare_order_items(read_table(spark, root, LANDED_FILES))[1]
+
+
+def workflow_run_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audit.workflow_run_audit(read_table(spark, root, RUN_MANIFESTS))
+
+
+LANDED_FILE_FINGERPRINTS_SQL = landing.LANDED_FILE_FINGERPRINTS_SQL
+WORKFLOW_RUN_AUDIT_SQL = audit.WORKFLOW_RUN_AUDIT_SQL

@@ -16,8 +16,10 @@ ISO_UTC_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})
 WHOLE_NUMBER_PATTERN = r"^[+-]?\d+$"
 # Calendar keys: yyyy-MM-dd.
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+# Unicode white space: ASCII controls that count as space, NEL and every separator (Z*).
+WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]"
 # Any Unicode white space at either end of a value.
-EDGE_WHITESPACE_PATTERN = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
+EDGE_WHITESPACE_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
 def _c(column: str | Column) -> Column:
