@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .context import RunContext
 from .functions.sqltext import with_views
-from .plans import audit, customers, gold, landing, profiling, reports, silver
+from .plans import audit, customers, gold, jobs, landing, profiling, reports, silver
 from .plans.workload import OrderWorkload
+from .session import new_run_folder
 from .sources.tables import (DATE_DIM, LANDED_FILES, ORDER_ITEM_OPTIONS, ORDER_ITEMS, RUN_MANIFESTS, read_sources,
                              read_table)
 
@@ -369,3 +371,58 @@ def workflow_run_audit(spark: SparkSession, root: str) -> DataFrame:
 
 LANDED_FILE_FINGERPRINTS_SQL = landing.LANDED_FILE_FINGERPRINTS_SQL
 WORKFLOW_RUN_AUDIT_SQL = audit.WORKFLOW_RUN_AUDIT_SQL
+
+
+# Silver quality summaries
+
+def silver_quality_code_counts(spark: SparkSession, root: str) -> DataFrame:
+    w = workload(spark, root)
+    return silver.silver_quality_code_counts({DATE_DIM: w.silver_dates, ORDER_ITEMS: w.silver_items,
+                                              ORDER_ITEM_OPTIONS: w.silver_options})
+
+
+def silver_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    w = workload(spark, root)
+    return silver.silver_reconciliation(w.sources, {DATE_DIM: w.silver_dates, ORDER_ITEMS: w.silver_items,
+                                                    ORDER_ITEM_OPTIONS: w.silver_options})
+
+
+SILVER_QUALITY_CODE_COUNTS_SQL = _sql(silver.SILVER_QUALITY_CODE_COUNTS_SQL)
+SILVER_RECONCILIATION_SQL = _sql(silver.SILVER_RECONCILIATION_SQL)
+
+
+# Runs that store their output in a lake folder of their own below the
+# session's shared work folder (``spark.checkpoint.dir``).
+
+def bronze_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
+    lake = new_run_folder(spark, "lake")
+    return jobs.bronze_snapshot_ingest(read_sources(spark, root), lake, RunContext())
+
+
+def gold_business_metrics_run(spark: SparkSession, root: str) -> DataFrame:
+    lake = new_run_folder(spark, "lake")
+    ctx = RunContext()
+    sources = read_sources(spark, root)
+    jobs.bronze_snapshot_ingest(sources, lake, ctx)
+    jobs.silver_date_dim_job(spark, lake, ctx)
+    jobs.silver_order_items_job(spark, lake, ctx)
+    jobs.silver_order_item_options_job(spark, lake, ctx)
+    return jobs.gold_business_metrics_job(spark, lake, ctx)
+
+
+def daily_order_run(spark: SparkSession, root: str) -> DataFrame:
+    lake = new_run_folder(spark, "lake")
+    return jobs.daily_order_run(read_sources(spark, root), lake, RunContext())
+
+
+def gold_published_totals(spark: SparkSession, root: str) -> DataFrame:
+    lake = new_run_folder(spark, "lake")
+    jobs.daily_order_run(read_sources(spark, root), lake, RunContext())
+    return jobs.gold_published_totals(spark, lake)
+
+
+BRONZE_SNAPSHOT_INGEST_SQL = """
+SELECT 'dbo.order_items' AS source_table, count(*) AS row_count FROM order_items
+UNION ALL SELECT 'dbo.order_item_options', count(*) FROM order_item_options
+UNION ALL SELECT 'dbo.date_dim', count(*) FROM date_dim
+"""

@@ -392,10 +392,9 @@ def _table_columns_sql() -> str:
 
 
 _SOURCE_CELLS_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, column_name, raw FROM "
-    f"(UNPIVOT {t} ON COLUMNS(*) INTO NAME column_name VALUE raw)"
-    for t in DOCUMENTED_COLUMNS)
-_SOURCE_CELLS_SQL = _SOURCE_CELLS_SQL.replace("(UNPIVOT ", "(UNPIVOT INCLUDE NULLS ")
+    f"SELECT '{t}' AS table_name, column_name, raw FROM {t} UNPIVOT INCLUDE NULLS "
+    f"(raw FOR column_name IN ({', '.join(c for c, _ in cols)}))"
+    for t, cols in DOCUMENTED_COLUMNS.items())
 
 
 def _dup_sql(t: str) -> str:

@@ -417,3 +417,50 @@ SELECT (SELECT count(*) FROM silver_order_item_options
         WHERE _quality_status = 'ACCEPTED' AND order_id IS NOT NULL AND lineitem_id IS NOT NULL))
          AS parent_pairs
 """
+
+
+def silver_quality_code_counts(validated: dict[str, DataFrame]) -> DataFrame:
+    """Rows per reason (quarantined rows) and per flag (all rows) for each Silver table."""
+    from ..operators.quality import code_counts
+
+    parts = [code_counts(df, name, with_flags=FLAGS_COLUMN in df.columns) for name, df in validated.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def silver_reconciliation(raw: dict[str, DataFrame], validated: dict[str, DataFrame]) -> DataFrame:
+    """Input rows against accepted plus quarantined rows, per Silver table."""
+    from ..operators.quality import status_counts
+
+    parts = []
+    for name, df in validated.items():
+        counts = status_counts(df).drop("input_count")
+        inputs = raw[name].agg(F.count(F.lit(1)).alias("input_count"))
+        parts.append(inputs.crossJoin(counts).select(
+            F.lit(name).alias("table_name"), "input_count", "accepted_count", "quarantined_count",
+            (F.col("input_count") == F.col("accepted_count") + F.col("quarantined_count"))
+            .alias("reconciliation_passed")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+SILVER_QUALITY_CODE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, 'reason' AS code_kind, code, count(*) AS row_count FROM "
+    f"(SELECT unnest(list_distinct(_quality_reason_codes)) AS code FROM silver_{t} "
+    f"WHERE _quality_status = 'QUARANTINED') GROUP BY code"
+    + ("" if t == "date_dim" else
+       f" UNION ALL SELECT '{t}', 'flag', code, count(*) FROM "
+       f"(SELECT unnest(list_distinct(_quality_flag_codes)) AS code FROM silver_{t}) GROUP BY code")
+    for t in ("date_dim", "order_items", "order_item_options"))
+
+SILVER_RECONCILIATION_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS input_count, "
+    f"count(*) FILTER (WHERE _quality_status = 'ACCEPTED') AS accepted_count, "
+    f"count(*) FILTER (WHERE _quality_status = 'QUARANTINED') AS quarantined_count, "
+    f"(SELECT count(*) FROM {t}) = count(*) FILTER (WHERE _quality_status IN ('ACCEPTED', 'QUARANTINED')) "
+    f"AS reconciliation_passed FROM silver_{t}"
+    for t in ("date_dim", "order_items", "order_item_options"))
