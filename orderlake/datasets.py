@@ -21,7 +21,8 @@ from .sources.tables import (DATE_DIM, LANDED_FILES, ORDER_ITEM_OPTIONS, ORDER_I
 
 
 def workload(spark: SparkSession, root: str) -> OrderWorkload:
-    return OrderWorkload(read_sources(spark, root))
+    """The workload over ``root``, staging shared frames in a fresh folder below the shared work folder."""
+    return OrderWorkload.from_folder(spark, root, stage_dir=new_run_folder(spark, "stage"))
 
 
 _CORE_VIEWS = silver.SILVER_VIEWS + gold.GOLD_VIEWS + customers.CUSTOMER_VIEWS + [

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..context import RunContext
 from ..functions.arithmetic import exact_mean
 from ..operators.joins import attach_one_row
-from ..session import shared_work_dir
+from ..sources.staging import stage
 from ..operators.ranking import SortKey, choose_splits, global_rank, ntile_of, percent_rank_score
 
 MONEY = "decimal(20,2)"
@@ -121,12 +121,11 @@ VALUE_ORDER = [SortKey("lifetime_revenue"), SortKey("user_id")]
 def ranked_customers(measures: DataFrame, scores: bool = True, tiers: bool = True) -> DataFrame:
     """Add RFM scores and value tiers from exact global ranks.
 
-    The measures are checkpointed first (into the session's checkpoint
-    folder) so counting, sampling split points and ranking read one stored
-    copy instead of recomputing the facts.
+    The measures are staged first (written once below the session's shared
+    work folder) so counting, sampling split points and ranking read one
+    stored copy instead of recomputing the facts.
     """
-    shared_work_dir(measures.sparkSession)
-    base = measures.checkpoint(eager=True)
+    base = stage(measures, name="customer-measures")
     total = base.count()
     spark = base.sparkSession
     ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))

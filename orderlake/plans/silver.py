@@ -154,23 +154,20 @@ def type_order_item_options(raw: DataFrame) -> DataFrame:
 def option_parent_match(options: DataFrame, silver_items: DataFrame) -> DataFrame:
     """Add ``_parent_order`` and ``_parent_pair``: existence among accepted lines.
 
-    The pair check joins every option to the distinct accepted (order,
-    line) pairs. The order check is only needed where the pair is missing
-    (a matched pair implies a matched order), so only those rare rows are
-    joined to the distinct accepted orders.
+    Two left joins to the distinct accepted keys (orders, and order-line
+    pairs). Neither key set has a size bound, so the planner chooses the
+    strategy from measured sizes (broadcast when small, otherwise
+    sort-merge with skewed partitions split).
     """
     lines = accepted(silver_items).select("order_id", "lineitem_id")
     pairs = (lines.filter(F.col("order_id").isNotNull() & F.col("lineitem_id").isNotNull())
              .distinct().withColumn("_parent_pair", F.lit(True)))
     orders = (lines.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
               .withColumn("_parent_order", F.lit(True)))
-    with_pair = (options.join(pairs, on=["order_id", "lineitem_id"], how="left")
-                 .withColumn("_parent_pair", F.coalesce(F.col("_parent_pair"), F.lit(False))))
-    matched = with_pair.filter(F.col("_parent_pair")).withColumn("_parent_order", F.lit(True))
-    unmatched = (with_pair.filter(~F.col("_parent_pair"))
-                 .join(orders, on="order_id", how="left")
-                 .withColumn("_parent_order", F.coalesce(F.col("_parent_order"), F.lit(False))))
-    return matched.unionByName(unmatched)
+    return (options.join(pairs, on=["order_id", "lineitem_id"], how="left")
+            .join(orders, on="order_id", how="left")
+            .withColumns({"_parent_pair": F.coalesce(F.col("_parent_pair"), F.lit(False)),
+                          "_parent_order": F.coalesce(F.col("_parent_order"), F.lit(False))}))
 
 
 def silver_order_item_options(raw: DataFrame, silver_items: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..context import RunContext
 from ..operators.quality import accepted
+from ..sources.staging import spread_narrow_scan, stage
 from ..sources.tables import DATE_DIM, ORDER_ITEM_OPTIONS, ORDER_ITEMS, read_sources
 from . import customers, gold, silver
 
@@ -25,13 +26,23 @@ DEFAULT_CONTEXT = RunContext(load_date="2024-02-21", run_id="00000000-0000-0000-
 class OrderWorkload:
     """Silver and Gold frames derived from the raw source tables."""
 
-    def __init__(self, sources: dict[str, DataFrame], ctx: RunContext = DEFAULT_CONTEXT):
+    def __init__(self, sources: dict[str, DataFrame], ctx: RunContext = DEFAULT_CONTEXT,
+                 stage_dir: str | None = None):
+        """``stage_dir``: a shared folder where frames read by several steps are stored once."""
         self.sources = sources
         self.ctx = ctx
+        self.stage_dir = stage_dir
+
+    def _staged(self, df: DataFrame, name: str) -> DataFrame:
+        if self.stage_dir is None:
+            return df
+        return stage(df, f"{self.stage_dir.rstrip('/')}/{name}")
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTEXT) -> "OrderWorkload":
-        return cls(read_sources(spark, root), ctx)
+    def from_folder(cls, spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTEXT,
+                    stage_dir: str | None = None) -> "OrderWorkload":
+        sources = {name: spread_narrow_scan(df) for name, df in read_sources(spark, root).items()}
+        return cls(sources, ctx, stage_dir)
 
     @property
     def spark(self) -> SparkSession:
@@ -44,11 +55,13 @@ class OrderWorkload:
 
     @cached_property
     def silver_items(self) -> DataFrame:
-        return silver.silver_order_items(self.sources[ORDER_ITEMS], self.silver_dates)
+        return self._staged(silver.silver_order_items(self.sources[ORDER_ITEMS], self.silver_dates),
+                            "silver_order_items")
 
     @cached_property
     def silver_options(self) -> DataFrame:
-        return silver.silver_order_item_options(self.sources[ORDER_ITEM_OPTIONS], self.silver_items)
+        return self._staged(silver.silver_order_item_options(self.sources[ORDER_ITEM_OPTIONS], self.silver_items),
+                            "silver_order_item_options")
 
     @property
     def accepted_items(self) -> DataFrame:
@@ -61,11 +74,12 @@ class OrderWorkload:
 
     @cached_property
     def fact_order_line(self) -> DataFrame:
-        return gold.fact_order_line(self.silver_items, self.option_summary, self.silver_dates)
+        return self._staged(gold.fact_order_line(self.silver_items, self.option_summary, self.silver_dates),
+                            "fact_order_line")
 
     @cached_property
     def fact_order(self) -> DataFrame:
-        return gold.fact_order(self.fact_order_line)
+        return self._staged(gold.fact_order(self.fact_order_line), "fact_order")
 
     @cached_property
     def order_header_conflicts(self) -> DataFrame:
