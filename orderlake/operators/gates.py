@@ -27,3 +27,14 @@ def fail_on_rows(df: DataFrame, what: str, sample: int = 5) -> None:
     rows = df.take(sample)
     if rows:
         raise GateError(f"{what}: {len(rows)}+ failing row(s), e.g. {rows}")
+
+
+def check_dataset(df: DataFrame, columns: Iterable[str], what: str, expected_rows: int | None = None) -> int:
+    """Required columns present, rows present and, when given, exactly ``expected_rows``; returns the count."""
+    require_columns(df, columns, what)
+    rows = df.count()
+    if rows == 0:
+        raise GateError(f"{what} returned zero rows; existing output was not replaced.")
+    if expected_rows is not None and rows != expected_rows:
+        raise GateError(f"{what} has {rows} rows, expected {expected_rows}.")
+    return rows

@@ -79,3 +79,32 @@ def test_load_preparation_blocks_bad_values(spark, scratch):
     assert got == [("2023-01-01 10:00:00.000", "0"), ("2023-01-01 10:00:00.123", "1")]
     landing.write_load_file(converted, blockers, f"{scratch}/items", "order_items")
     assert spark.read.option("header", True).csv(f"{scratch}/items").count() == 2
+
+
+def test_csv_file_source_normalises_headers(spark, scratch):
+    from orderlake.sources.files import read_csv_text, write_csv
+
+    path = f"{scratch}/in.csv"
+    # Invented file for the test.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(' ORDER_ID ,Note\n1,"x, y"\n2,NA\n')
+    df = read_csv_text(spark, path, null_tokens=["NA"])
+    assert df.columns == ["order_id", "note"]
+    assert sorted((r.order_id, r.note) for r in df.collect()) == [("1", "x, y"), ("2", None)]
+    write_csv(df, f"{scratch}/out")
+    assert read_csv_text(spark, f"{scratch}/out").count() == 2
+    with open(f"{scratch}/dup.csv", "w", encoding="utf-8") as f:
+        f.write("a,A\n1,2\n")
+    with pytest.raises(GateError):
+        read_csv_text(spark, f"{scratch}/dup.csv")
+
+
+def test_check_dataset_gate(spark):
+    from orderlake.operators.gates import check_dataset
+
+    df = spark.range(3).withColumnRenamed("id", "k")
+    assert check_dataset(df, ["k"], "t", expected_rows=3) == 3
+    with pytest.raises(GateError):
+        check_dataset(df, ["k", "missing"], "t")
+    with pytest.raises(GateError):
+        check_dataset(df, ["k"], "t", expected_rows=4)
