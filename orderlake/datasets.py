@@ -427,3 +427,7 @@ SELECT 'dbo.order_items' AS source_table, count(*) AS row_count FROM order_items
 UNION ALL SELECT 'dbo.order_item_options', count(*) FROM order_item_options
 UNION ALL SELECT 'dbo.date_dim', count(*) FROM date_dim
 """
+
+
+GOLD_RECONCILIATION_CHECKS_SQL = _sql(gold.RECONCILIATION_CHECKS_SQL)
+GOLD_PUBLISHED_TOTALS_SQL = _sql(gold.PUBLISHED_TOTALS_SQL)

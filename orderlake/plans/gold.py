@@ -299,3 +299,55 @@ SELECT * FROM (
 
 GOLD_VIEWS = [("option_summary", OPTION_SUMMARY_SQL), ("gold_fact_order_line", FACT_ORDER_LINE_SQL),
               ("gold_fact_order", FACT_ORDER_SQL), ("gold_daily_sales", DAILY_SALES_SQL)]
+
+_RECONCILIATION_TOTALS_SQL = """
+  SELECT (SELECT CAST(sum(option_row_count) AS DECIMAL(38,2)) FROM option_summary) AS summary_rows,
+         (SELECT CAST(count(*) AS DECIMAL(38,2)) FROM silver_order_item_options
+          WHERE _quality_status = 'ACCEPTED') AS silver_options,
+         (SELECT CAST(count(*) AS DECIMAL(38,2)) FROM silver_order_items WHERE _quality_status = 'ACCEPTED')
+           AS silver_items,
+         (SELECT CAST(count(*) AS DECIMAL(38,2)) FROM gold_fact_order_line) AS gold_lines,
+         (SELECT CAST(sum(option_row_count) AS DECIMAL(38,2)) FROM gold_fact_order_line) AS joined_options,
+         (SELECT CAST(sum(line_revenue) AS DECIMAL(38,2)) FROM gold_fact_order_line) AS line_revenue,
+         (SELECT CAST(sum(item_revenue) + sum(option_revenue) AS DECIMAL(38,2)) FROM gold_fact_order_line)
+           AS item_plus_option,
+         (SELECT CAST(sum(order_revenue) AS DECIMAL(38,2)) FROM gold_fact_order) AS order_revenue,
+         (SELECT CAST(sum(order_revenue) AS DECIMAL(38,2)) FROM gold_fact_order WHERE user_id IS NOT NULL)
+           AS identified_revenue,
+         (SELECT CAST(sum(lifetime_revenue) AS DECIMAL(38,2)) FROM customer_measures) AS customer_revenue,
+         (SELECT CAST(sum(total_revenue) AS DECIMAL(38,2)) FROM gold_daily_sales) AS daily_revenue
+"""
+
+RECONCILIATION_CHECKS_SQL = f"""
+SELECT check_name, left_value, right_value, left_value = right_value AS passed FROM (
+  SELECT 'summarised_options_equal_silver_options' AS check_name, summary_rows AS left_value,
+         silver_options AS right_value FROM ({_RECONCILIATION_TOTALS_SQL}) t
+  UNION ALL SELECT 'silver_items_equal_gold_lines', silver_items, gold_lines FROM ({_RECONCILIATION_TOTALS_SQL}) t
+  UNION ALL SELECT 'silver_options_equal_joined_options', silver_options, joined_options
+    FROM ({_RECONCILIATION_TOTALS_SQL}) t
+  UNION ALL SELECT 'line_revenue_equals_item_plus_option', line_revenue, item_plus_option
+    FROM ({_RECONCILIATION_TOTALS_SQL}) t
+  UNION ALL SELECT 'order_revenue_equals_line_revenue', order_revenue, line_revenue FROM ({_RECONCILIATION_TOTALS_SQL}) t
+  UNION ALL SELECT 'customer_revenue_equals_identified_order_revenue', customer_revenue, identified_revenue
+    FROM ({_RECONCILIATION_TOTALS_SQL}) t
+  UNION ALL SELECT 'daily_sales_revenue_equals_line_revenue', daily_revenue, line_revenue
+    FROM ({_RECONCILIATION_TOTALS_SQL}) t
+)
+"""
+
+PUBLISHED_TOTALS_SQL = """
+SELECT (SELECT count(*) FROM gold_fact_order_line) AS fact_order_line_rows,
+       (SELECT count(*) FROM gold_fact_order) AS fact_order_rows,
+       (SELECT count(*) FROM gold_fact_order WHERE user_id IS NOT NULL) AS identified_order_rows,
+       (SELECT count(*) FROM gold_customer_daily_clv) AS customer_daily_clv_rows,
+       (SELECT count(*) FROM customer_measures) AS customer_profile_rows,
+       (SELECT count(*) FROM gold_daily_sales) AS daily_sales_rows,
+       (SELECT CAST(sum(item_revenue) AS DECIMAL(30,2)) FROM gold_fact_order_line) AS item_revenue,
+       (SELECT CAST(sum(option_revenue) AS DECIMAL(30,2)) FROM gold_fact_order_line) AS option_revenue,
+       (SELECT CAST(sum(line_revenue) AS DECIMAL(30,2)) FROM gold_fact_order_line) AS line_revenue,
+       (SELECT CAST(sum(order_revenue) AS DECIMAL(30,2)) FROM gold_fact_order) AS order_revenue,
+       (SELECT CAST(sum(order_revenue) AS DECIMAL(30,2)) FROM gold_fact_order WHERE user_id IS NOT NULL)
+         AS identified_order_revenue,
+       (SELECT CAST(sum(lifetime_revenue) AS DECIMAL(30,2)) FROM customer_measures) AS customer_lifetime_revenue,
+       (SELECT CAST(sum(total_revenue) AS DECIMAL(30,2)) FROM gold_daily_sales) AS daily_sales_revenue
+"""
