@@ -431,3 +431,7 @@ UNION ALL SELECT 'dbo.date_dim', count(*) FROM date_dim
 
 GOLD_RECONCILIATION_CHECKS_SQL = _sql(gold.RECONCILIATION_CHECKS_SQL)
 GOLD_PUBLISHED_TOTALS_SQL = _sql(gold.PUBLISHED_TOTALS_SQL)
+READ_LANDED_CSV_SQL = landing.READ_LANDED_CSV_SQL
+SOURCE_INVENTORY_SQL = landing.SOURCE_INVENTORY_SQL
+PREPARE_DATE_DIM_LOAD_SQL = landing.PREPARE_DATE_DIM_LOAD_SQL
+PREPARE_ORDER_ITEMS_LOAD_SQL = landing.PREPARE_ORDER_ITEMS_LOAD_SQL
