@@ -48,23 +48,28 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or stage tables write below this folder so that
-    every executor can read what another wrote. When the setting is absent
-    (a local session) a fresh folder is created and registered.
+    every executor can read what another wrote. A local session without the
+    setting gets a fresh folder of its own; any other session must name a
+    shared folder.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="orderlake-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-        spark.sparkContext.setCheckpointDir(configured)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    if configured:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
+        return configured
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder for a cluster session")
+    folder = tempfile.mkdtemp(prefix="orderlake-checkpoint-")
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A folder of its own for one run below the shared work folder."""
     base = shared_work_dir(spark)
-    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}") if "://" not in base \
-        else f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    name = f"{purpose}-{uuid.uuid4().hex}"
+    return f"{base.rstrip('/')}/{name}" if "://" in base else os.path.join(base, name)

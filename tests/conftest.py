@@ -1,19 +1,15 @@
 import os
-import tempfile
 
 import pytest
 
-from orderlake.session import build_session
+from orderlake.session import build_session, shared_work_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="orderlake-tests", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="orderlake-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    shared_work_dir(session)
     yield session
 
 
