@@ -110,19 +110,17 @@ def global_rank(df: DataFrame, keys: Sequence[SortKey], rank_column: str, ranges
         if total is None:
             total = df.count()
         splits = choose_splits(df, keys, ranges, total)
-    ranged = df.withColumn("_range", _range_of(keys, splits, 0, len(splits)))
+    columns = df.columns
+    ranged = df.select("*", _range_of(keys, splits, 0, len(splits)).alias("_range"))
     order = [F.col(k.column).asc_nulls_first() if k.ascending else F.col(k.column).desc_nulls_last()
              for k in keys]
-    local = ranged.withColumn("_local_rank", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_range_rows"))
-    offsets = counts.withColumn(
-        "_range_offset",
-        F.coalesce(F.sum("_range_rows").over(
-            Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    offsets = broadcast_bounded(offsets.select("_range", "_range_offset"), len(splits) + 1)
-    return (local.join(offsets, on="_range", how="inner")
-            .withColumn(rank_column, (F.col("_range_offset") + F.col("_local_rank")).cast("long"))
-            .drop("_range", "_local_rank", "_range_offset"))
+    local = ranged.select("*", F.row_number().over(Window.partitionBy("_range").orderBy(*order)).alias("_local"))
+    preceding = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(preceding), F.lit(0)).alias("_offset"))
+    offsets = broadcast_bounded(offsets, len(splits) + 1)
+    return local.join(offsets, on="_range", how="inner").select(
+        *columns, (F.col("_offset") + F.col("_local")).cast("long").alias(rank_column))
 
 
 def percent_rank_score(rank: Column, total: Column, buckets: int = 5) -> Column:

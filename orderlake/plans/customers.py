@@ -136,9 +136,12 @@ def ranked_customers(measures: DataFrame, scores: bool = True, tiers: bool = Tru
     if tiers:
         orders.append(("_value_rank", VALUE_ORDER))
     splits = {name: choose_splits(base, keys, ranges, total) for name, keys in orders}
-    out = base
+    # Rank a narrow projection (id and sort keys), then join the ranks back once, so the
+    # per-range windows shuffle a few columns instead of whole customer rows.
+    narrow = base.select("user_id", *sorted({k.column for _, keys in orders for k in keys} - {"user_id"}))
     for name, keys in orders:
-        out = global_rank(out, keys, name, ranges=ranges, total=total, splits=splits[name])
+        narrow = global_rank(narrow, keys, name, ranges=ranges, total=total, splits=splits[name])
+    out = base.join(narrow.select("user_id", *[name for name, _ in orders]), on="user_id", how="inner")
     n = F.lit(total)
     columns = {}
     if scores:
