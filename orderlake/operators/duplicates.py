@@ -47,10 +47,17 @@ def number_repeats(df: DataFrame, columns: Sequence[str], size_column: str,
 
     The result holds exactly the input multiset projected on ``columns``.
     Rows of one group are identical there, so which copy carries which
-    number does not matter; the rows are regenerated from the group counts
-    in chunks of at most :data:`REPEAT_CHUNK_ROWS`.
+    number does not matter; the rows are regenerated from the group counts.
+    """
+    return expand_groups(repeat_groups(df, columns, size_column), size_column, occurrence_column)
+
+
+def expand_groups(groups: DataFrame, size_column: str, occurrence_column: str) -> DataFrame:
+    """One row per occurrence 1..size of every group row.
+
+    Groups are expanded in chunks of at most :data:`REPEAT_CHUNK_ROWS`, so
+    no generated array grows with the size of a hot group.
     """
-    groups = repeat_groups(df, columns, size_column)
     chunk = REPEAT_CHUNK_ROWS
     chunks = groups.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(size_column) - 1) / chunk).cast("int"))))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cleaning import (clean_text, normalized_boolean, parse_iso_date, parse_money,
                                   parse_utc_timestamp, parse_whole_number)
-from ..operators.duplicates import flag_duplicate_keys, number_repeats, repeat_groups
+from ..operators.duplicates import expand_groups, flag_duplicate_keys, repeat_groups
 from ..operators.gates import require_columns
 from ..operators.joins import broadcast_bounded
 from ..operators.quality import FLAGS_COLUMN, REASONS_COLUMN, STATUS_COLUMN, accepted, apply_rules
@@ -107,6 +107,11 @@ def silver_order_items(raw: DataFrame, silver_dates: DataFrame) -> DataFrame:
     """
     require_columns(raw, ORDER_ITEM_COLUMNS, "order_items")
     typed = flag_duplicate_keys(type_order_items(raw), "lineitem_id", "_duplicate_lineitem_id")
+    return validate_typed_order_items(typed, silver_dates)
+
+
+def validate_typed_order_items(typed: DataFrame, silver_dates: DataFrame) -> DataFrame:
+    """Rules over typed lines that already carry ``_duplicate_lineitem_id``."""
     covered = broadcast_bounded(
         accepted(silver_dates).select(F.col("date_key").alias("_matched_date")).distinct(),
         CALENDAR_ROW_BOUND)
@@ -178,8 +183,17 @@ def silver_order_item_options(raw: DataFrame, silver_items: DataFrame) -> DataFr
     first are flagged but kept. Parents are the accepted Silver lines.
     """
     require_columns(raw, OPTION_COLUMNS, "order_item_options")
-    numbered = number_repeats(type_order_item_options(raw), OPTION_COLUMNS,
-                              "_source_repeat_group_size", "_source_repeat_occurrence_number")
+    groups = repeat_groups(type_order_item_options(raw), OPTION_COLUMNS, "_source_repeat_group_size")
+    return validate_option_groups(groups, silver_items)
+
+
+def validate_option_groups(groups: DataFrame, silver_items: DataFrame) -> DataFrame:
+    """Rules over option repeat groups (six typed columns and ``_source_repeat_group_size``).
+
+    The groups are expanded back to one row per occurrence, then checked
+    against the accepted Silver lines.
+    """
+    numbered = expand_groups(groups, "_source_repeat_group_size", "_source_repeat_occurrence_number")
     joined = option_parent_match(numbered, silver_items)
     c = F.col
     reasons = [
