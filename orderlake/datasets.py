@@ -435,3 +435,17 @@ READ_LANDED_CSV_SQL = landing.READ_LANDED_CSV_SQL
 SOURCE_INVENTORY_SQL = landing.SOURCE_INVENTORY_SQL
 PREPARE_DATE_DIM_LOAD_SQL = landing.PREPARE_DATE_DIM_LOAD_SQL
 PREPARE_ORDER_ITEMS_LOAD_SQL = landing.PREPARE_ORDER_ITEMS_LOAD_SQL
+
+
+# Added reports
+
+def item_performance(spark: SparkSession, root: str) -> DataFrame:
+    return reports.item_performance(workload(spark, root).fact_order_line)
+
+
+def daypart_sales(spark: SparkSession, root: str) -> DataFrame:
+    return reports.daypart_sales(workload(spark, root).fact_order)
+
+
+ITEM_PERFORMANCE_SQL = _sql(reports.ITEM_PERFORMANCE_SQL)
+DAYPART_SALES_SQL = _sql(reports.DAYPART_SALES_SQL)

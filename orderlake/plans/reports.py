@@ -507,3 +507,57 @@ SELECT user_id, CASE WHEN length(user_id) <= 18 THEN user_id ELSE left(user_id,
             WHEN 'OTHER_ACTIVE' THEN 'Other Active' WHEN 'VIP' THEN 'VIP' END AS segment_label
 FROM customer_profile
 """
+
+
+# Added reports: menu items and trading hours.
+
+def item_performance(lines: DataFrame) -> DataFrame:
+    """Per menu item and category: lines, units, orders, item and option revenue, and a dense revenue rank.
+
+    Lines are first reduced to (item, order) grain, so distinct orders need
+    no distinct aggregate over lines.
+    """
+    per_order = lines.groupBy("item_category", "item_name", "order_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("item_quantity").alias("_units"),
+        F.sum("item_revenue").alias("_item"), F.sum("option_revenue").alias("_option"))
+    items = per_order.groupBy("item_category", "item_name").agg(
+        F.sum("_lines").cast("long").alias("line_count"), F.sum("_units").cast("long").alias("units_sold"),
+        F.count(F.lit(1)).alias("order_count"), F.sum("_item").cast(TOTAL).alias("item_revenue"),
+        F.sum("_option").cast(TOTAL).alias("option_revenue"))
+    items = items.withColumn("total_revenue", (F.col("item_revenue") + F.col("option_revenue")).cast(TOTAL))
+    ranked = dense_rank_desc(items, "total_revenue", "revenue_rank")
+    return ranked.select(F.col("revenue_rank").cast("int").alias("revenue_rank"), "item_category", "item_name",
+                         "line_count", "units_sold", "order_count", "item_revenue", "option_revenue", "total_revenue",
+                         exact_mean(F.col("total_revenue"), F.col("units_sold"), money=True)
+                         .alias("average_revenue_per_unit"))
+
+
+def daypart_sales(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per weekday and UTC hour of the order time, for trading-hour planning."""
+    return (orders.groupBy(F.col("order_day_of_week").alias("day_of_week"),
+                           F.hour("creation_time_utc").alias("order_hour"))
+            .agg(F.count(F.lit(1)).alias("order_count"), F.sum("order_revenue").cast(TOTAL).alias("total_revenue"),
+                 F.count_if(F.col("is_loyalty")).alias("loyalty_orders"))
+            .withColumn("average_order_value", exact_mean(F.col("total_revenue"), F.col("order_count"), money=True))
+            .orderBy("day_of_week", "order_hour"))
+
+
+ITEM_PERFORMANCE_SQL = f"""
+SELECT CAST(dense_rank() OVER (ORDER BY total_revenue DESC) AS INTEGER) AS revenue_rank, item_category, item_name,
+       line_count, units_sold, order_count, item_revenue, option_revenue, total_revenue,
+       {_mean_sql('total_revenue', 'units_sold', money=True)} AS average_revenue_per_unit
+FROM (
+  SELECT item_category, item_name, count(*) AS line_count, CAST(sum(item_quantity) AS BIGINT) AS units_sold,
+         count(DISTINCT order_id) AS order_count, CAST(sum(item_revenue) AS DECIMAL(30,2)) AS item_revenue,
+         CAST(sum(option_revenue) AS DECIMAL(30,2)) AS option_revenue,
+         CAST(sum(item_revenue) + sum(option_revenue) AS DECIMAL(30,2)) AS total_revenue
+  FROM gold_fact_order_line GROUP BY item_category, item_name
+)
+"""
+
+DAYPART_SALES_SQL = f"""
+SELECT order_day_of_week AS day_of_week, hour(creation_time_utc) AS order_hour, count(*) AS order_count,
+       CAST(sum(order_revenue) AS DECIMAL(30,2)) AS total_revenue, count(*) FILTER (WHERE is_loyalty) AS loyalty_orders,
+       {_mean_sql('sum(order_revenue)', 'count(*)', money=True)} AS average_order_value
+FROM gold_fact_order GROUP BY 1, 2
+"""
