@@ -9,17 +9,28 @@ state the same results in DuckDB SQL over the raw tables, for testing.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .context import RunContext
 from .functions.sqltext import with_views
 from .plans import audit, customers, gold, jobs, landing, profiling, reports, silver
 from .plans.workload import OrderWorkload
-from .session import new_run_folder
+from .session import apply_session_defaults, new_run_folder
 from .sources.tables import (DATE_DIM, LANDED_FILES, ORDER_ITEM_OPTIONS, ORDER_ITEMS, RUN_MANIFESTS, read_sources,
                              read_table)
 
 
+def dataset(fn):
+    """Mark a dataset function; it runs with the session settings the library relies on (UTC, ANSI)."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        apply_session_defaults(spark)
+        return fn(spark, root)
+    return run
+
+
 def workload(spark: SparkSession, root: str) -> OrderWorkload:
     """The workload over ``root``, staging shared frames in a fresh folder below the shared work folder."""
     return OrderWorkload.from_folder(spark, root, stage_dir=new_run_folder(spark, "stage"))
@@ -42,22 +53,27 @@ def _select(view: str, columns: list[str]) -> str:
 
 # Silver
 
+@dataset
 def silver_date_dim(spark: SparkSession, root: str) -> DataFrame:
     return workload(spark, root).silver_dates
 
 
+@dataset
 def silver_order_items(spark: SparkSession, root: str) -> DataFrame:
     return workload(spark, root).silver_items
 
 
+@dataset
 def silver_order_item_options(spark: SparkSession, root: str) -> DataFrame:
     return workload(spark, root).silver_options
 
 
+@dataset
 def option_repeat_stats(spark: SparkSession, root: str) -> DataFrame:
     return silver.option_repeat_stats(read_sources(spark, root)[ORDER_ITEM_OPTIONS])
 
 
+@dataset
 def option_orphan_stats(spark: SparkSession, root: str) -> DataFrame:
     w = workload(spark, root)
     return silver.option_orphan_stats(w.silver_options, w.silver_items)
@@ -72,34 +88,42 @@ OPTION_ORPHAN_STATS_SQL = _sql(silver.OPTION_ORPHAN_STATS_SQL)
 
 # Gold
 
+@dataset
 def option_summary(spark: SparkSession, root: str) -> DataFrame:
     return workload(spark, root).option_summary
 
 
+@dataset
 def gold_fact_order_line(spark: SparkSession, root: str) -> DataFrame:
     return workload(spark, root).fact_order_line
 
 
+@dataset
 def gold_fact_order(spark: SparkSession, root: str) -> DataFrame:
     return workload(spark, root).fact_order
 
 
+@dataset
 def gold_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     return workload(spark, root).daily_sales
 
 
+@dataset
 def order_header_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return workload(spark, root).order_header_conflicts
 
 
+@dataset
 def gold_reconciliation_checks(spark: SparkSession, root: str) -> DataFrame:
     return workload(spark, root).reconciliation_checks
 
 
+@dataset
 def gold_customer_daily_clv(spark: SparkSession, root: str) -> DataFrame:
     return workload(spark, root).customer_daily_clv
 
 
+@dataset
 def gold_customer_profile(spark: SparkSession, root: str) -> DataFrame:
     return workload(spark, root).customer_profile
 
@@ -115,36 +139,44 @@ GOLD_CUSTOMER_PROFILE_SQL = _select("customer_profile", customers.PROFILE_COLUMN
 
 # Customers
 
+@dataset
 def analysis_date(spark: SparkSession, root: str) -> DataFrame:
     return workload(spark, root).analysis_date
 
 
+@dataset
 def customer_lifetime_measures(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_lifetime_measures(workload(spark, root).customer_measures)
 
 
+@dataset
 def rfm_measures(spark: SparkSession, root: str) -> DataFrame:
     return customers.rfm_measures(workload(spark, root).customer_measures)
 
 
+@dataset
 def period_spend_change(spark: SparkSession, root: str) -> DataFrame:
     return customers.period_spend_change(workload(spark, root).customer_measures)
 
 
+@dataset
 def order_gaps(spark: SparkSession, root: str) -> DataFrame:
     return customers.order_gaps(workload(spark, root).customer_measures)
 
 
+@dataset
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     ranked = customers.ranked_customers(workload(spark, root).customer_measures, scores=True, tiers=False)
     return ranked.select("user_id", "rfm_recency_score", "rfm_frequency_score", "rfm_monetary_score")
 
 
+@dataset
 def clv_tiers(spark: SparkSession, root: str) -> DataFrame:
     ranked = customers.ranked_customers(workload(spark, root).customer_measures, scores=False, tiers=True)
     return ranked.select("user_id", "clv_quintile", "clv_tier")
 
 
+@dataset
 def churn_and_segments(spark: SparkSession, root: str) -> DataFrame:
     return workload(spark, root).customer_profile.select("user_id", "churn_status", "customer_segment",
                                                          "churn_threshold_days")
@@ -166,93 +198,115 @@ CHURN_AND_SEGMENTS_SQL = _select("customer_profile", ["user_id", "churn_status",
 
 # Reports and dashboard datasets
 
+@dataset
 def sales_overview(spark: SparkSession, root: str) -> DataFrame:
     return reports.sales_overview(workload(spark, root).fact_order)
 
 
+@dataset
 def customer_overview(spark: SparkSession, root: str) -> DataFrame:
     return reports.customer_overview(workload(spark, root).customer_profile)
 
 
+@dataset
 def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_trend(workload(spark, root).fact_order)
 
 
+@dataset
 def clv_tier_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return reports.clv_tier_breakdown(workload(spark, root).customer_profile)
 
 
+@dataset
 def segment_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return reports.segment_breakdown(workload(spark, root).customer_profile)
 
 
+@dataset
 def loyalty_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return reports.loyalty_breakdown(workload(spark, root).fact_order)
 
 
+@dataset
 def sales_channels(spark: SparkSession, root: str) -> DataFrame:
     return reports.sales_channels(workload(spark, root).fact_order)
 
 
+@dataset
 def location_overview(spark: SparkSession, root: str) -> DataFrame:
     return reports.location_overview(workload(spark, root).fact_order)
 
 
+@dataset
 def loyalty_shares(spark: SparkSession, root: str) -> DataFrame:
     return reports.loyalty_shares(workload(spark, root).fact_order)
 
 
+@dataset
 def top_locations(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_locations(workload(spark, root).fact_order)
 
 
+@dataset
 def clv_tier_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.clv_tier_summary(workload(spark, root).customer_profile)
 
 
+@dataset
 def rfm_segment_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.rfm_segment_summary(workload(spark, root).customer_profile)
 
 
+@dataset
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_sales(workload(spark, root).fact_order)
 
 
+@dataset
 def loyalty_performance(spark: SparkSession, root: str) -> DataFrame:
     return reports.loyalty_performance(workload(spark, root).fact_order)
 
 
+@dataset
 def location_performance(spark: SparkSession, root: str) -> DataFrame:
     return reports.location_performance(workload(spark, root).fact_order)
 
 
+@dataset
 def discount_data_availability(spark: SparkSession, root: str) -> DataFrame:
     return reports.discount_data_availability(workload(spark, root).fact_order)
 
 
+@dataset
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_customers(workload(spark, root).customer_profile)
 
 
+@dataset
 def top_customer_clv_evolution(spark: SparkSession, root: str) -> DataFrame:
     w = workload(spark, root)
     return reports.top_customer_clv_evolution(w.customer_measures, w.customer_daily_clv)
 
 
+@dataset
 def clv_evolution_summary(spark: SparkSession, root: str) -> DataFrame:
     w = workload(spark, root)
     return reports.clv_evolution_summary(reports.top_customer_clv_evolution(w.customer_measures,
                                                                             w.customer_daily_clv))
 
 
+@dataset
 def monthly_coverage(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_coverage(reports.monthly_sales(workload(spark, root).fact_order))
 
 
+@dataset
 def recent_months(spark: SparkSession, root: str) -> DataFrame:
     return reports.recent_months(reports.monthly_sales(workload(spark, root).fact_order))
 
 
+@dataset
 def customer_display_labels(spark: SparkSession, root: str) -> DataFrame:
     return reports.customer_display_labels(workload(spark, root).customer_profile)
 
@@ -283,49 +337,60 @@ CUSTOMER_DISPLAY_LABELS_SQL = _sql(reports.CUSTOMER_DISPLAY_LABELS_SQL)
 
 # Source profiling and investigation
 
+@dataset
 def duplicate_row_stats(spark: SparkSession, root: str) -> DataFrame:
     return profiling.duplicate_row_stats(read_sources(spark, root))
 
 
+@dataset
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
     return profiling.column_profile(read_sources(spark, root))
 
 
+@dataset
 def column_samples(spark: SparkSession, root: str) -> DataFrame:
     return profiling.column_samples(read_sources(spark, root))
 
 
+@dataset
 def candidate_key_checks(spark: SparkSession, root: str) -> DataFrame:
     return profiling.candidate_key_checks(read_sources(spark, root))
 
 
+@dataset
 def relationship_checks(spark: SparkSession, root: str) -> DataFrame:
     return profiling.relationship_checks(read_sources(spark, root))
 
 
+@dataset
 def date_range_summary(spark: SparkSession, root: str) -> DataFrame:
     src = read_sources(spark, root)
     return profiling.date_range_summary(src[ORDER_ITEMS], src[DATE_DIM])
 
 
+@dataset
 def date_coverage_by_year(spark: SparkSession, root: str) -> DataFrame:
     src = read_sources(spark, root)
     return profiling.date_coverage_by_year(src[ORDER_ITEMS], src[DATE_DIM])
 
 
+@dataset
 def exception_summary(spark: SparkSession, root: str) -> DataFrame:
     src = read_sources(spark, root)
     return profiling.exception_summary(src[ORDER_ITEMS], src[ORDER_ITEM_OPTIONS])
 
 
+@dataset
 def price_quantity_comparison(spark: SparkSession, root: str) -> DataFrame:
     return profiling.price_quantity_comparison(read_table(spark, root, ORDER_ITEMS))
 
 
+@dataset
 def top_price_examples(spark: SparkSession, root: str) -> DataFrame:
     return profiling.top_price_examples(profiling.price_quantity_comparison(read_table(spark, root, ORDER_ITEMS)))
 
 
+@dataset
 def revenue_logic_summary(spark: SparkSession, root: str) -> DataFrame:
     src = read_sources(spark, root)
     return profiling.revenue_logic_summary(src[ORDER_ITEMS], src[ORDER_ITEM_OPTIONS])
@@ -346,26 +411,32 @@ REVENUE_LOGIC_SUMMARY_SQL = profiling.REVENUE_LOGIC_SUMMARY_SQL
 
 # Landed files and run manifests
 
+@dataset
 def read_landed_csv(spark: SparkSession, root: str) -> DataFrame:
     return landing.read_landed_csv(read_table(spark, root, LANDED_FILES))
 
 
+@dataset
 def landed_file_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     return landing.landed_file_fingerprints(read_table(spark, root, LANDED_FILES))
 
 
+@dataset
 def source_inventory(spark: SparkSession, root: str) -> DataFrame:
     return landing.source_inventory(read_table(spark, root, LANDED_FILES))
 
 
+@dataset
 def prepare_date_dim_load(spark: SparkSession, root: str) -> DataFrame:
     return landing.prepare_date_dim(read_table(spark, root, LANDED_FILES))[1]
 
 
+@dataset
 def prepare_order_items_load(spark: SparkSession, root: str) -> DataFrame:
     return landing.prepare_order_items(read_table(spark, root, LANDED_FILES))[1]
 
 
+@dataset
 def workflow_run_audit(spark: SparkSession, root: str) -> DataFrame:
     return audit.workflow_run_audit(read_table(spark, root, RUN_MANIFESTS))
 
@@ -376,12 +447,14 @@ WORKFLOW_RUN_AUDIT_SQL = audit.WORKFLOW_RUN_AUDIT_SQL
 
 # Silver quality summaries
 
+@dataset
 def silver_quality_code_counts(spark: SparkSession, root: str) -> DataFrame:
     w = workload(spark, root)
     return silver.silver_quality_code_counts({DATE_DIM: w.silver_dates, ORDER_ITEMS: w.silver_items,
                                               ORDER_ITEM_OPTIONS: w.silver_options})
 
 
+@dataset
 def silver_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     w = workload(spark, root)
     return silver.silver_reconciliation(w.sources, {DATE_DIM: w.silver_dates, ORDER_ITEMS: w.silver_items,
@@ -395,11 +468,13 @@ SILVER_RECONCILIATION_SQL = _sql(silver.SILVER_RECONCILIATION_SQL)
 # Runs that store their output in a lake folder of their own below the
 # session's shared work folder (``spark.checkpoint.dir``).
 
+@dataset
 def bronze_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
     lake = new_run_folder(spark, "lake")
     return jobs.bronze_snapshot_ingest(read_sources(spark, root), lake, RunContext())
 
 
+@dataset
 def gold_business_metrics_run(spark: SparkSession, root: str) -> DataFrame:
     lake = new_run_folder(spark, "lake")
     ctx = RunContext()
@@ -411,11 +486,13 @@ def gold_business_metrics_run(spark: SparkSession, root: str) -> DataFrame:
     return jobs.gold_business_metrics_job(spark, lake, ctx)
 
 
+@dataset
 def daily_order_run(spark: SparkSession, root: str) -> DataFrame:
     lake = new_run_folder(spark, "lake")
     return jobs.daily_order_run(read_sources(spark, root), lake, RunContext())
 
 
+@dataset
 def gold_published_totals(spark: SparkSession, root: str) -> DataFrame:
     lake = new_run_folder(spark, "lake")
     jobs.daily_order_run(read_sources(spark, root), lake, RunContext())
@@ -439,10 +516,12 @@ PREPARE_ORDER_ITEMS_LOAD_SQL = landing.PREPARE_ORDER_ITEMS_LOAD_SQL
 
 # Added reports
 
+@dataset
 def item_performance(spark: SparkSession, root: str) -> DataFrame:
     return reports.item_performance(workload(spark, root).fact_order_line)
 
 
+@dataset
 def daypart_sales(spark: SparkSession, root: str) -> DataFrame:
     return reports.daypart_sales(workload(spark, root).fact_order)
 
