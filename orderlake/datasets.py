@@ -31,9 +31,16 @@ def dataset(fn):
     return run
 
 
-def workload(spark: SparkSession, root: str) -> OrderWorkload:
-    """The workload over ``root``, staging shared frames in a fresh folder below the shared work folder."""
-    return OrderWorkload.from_folder(spark, root, stage_dir=new_run_folder(spark, "stage"))
+# Frames that more than one step of a dataset reads, and are therefore stored once.
+LINES = frozenset({"silver_order_items"})
+ORDERS = frozenset({"silver_order_items", "fact_order"})
+ALL_LAYERS = frozenset({"silver_order_items", "silver_order_item_options", "fact_order_line", "fact_order"})
+
+
+def workload(spark: SparkSession, root: str, staged: frozenset[str] = frozenset()) -> OrderWorkload:
+    """The workload over ``root``; the ``staged`` frames are stored in a fresh folder below the shared work folder."""
+    stage_dir = new_run_folder(spark, "stage") if staged else None
+    return OrderWorkload.from_folder(spark, root, stage_dir=stage_dir, staged=staged)
 
 
 _CORE_VIEWS = silver.SILVER_VIEWS + gold.GOLD_VIEWS + customers.CUSTOMER_VIEWS + [
@@ -75,7 +82,7 @@ def option_repeat_stats(spark: SparkSession, root: str) -> DataFrame:
 
 @dataset
 def option_orphan_stats(spark: SparkSession, root: str) -> DataFrame:
-    w = workload(spark, root)
+    w = workload(spark, root, LINES)
     return silver.option_orphan_stats(w.silver_options, w.silver_items)
 
 
@@ -90,22 +97,22 @@ OPTION_ORPHAN_STATS_SQL = _sql(silver.OPTION_ORPHAN_STATS_SQL)
 
 @dataset
 def option_summary(spark: SparkSession, root: str) -> DataFrame:
-    return workload(spark, root).option_summary
+    return workload(spark, root, LINES).option_summary
 
 
 @dataset
 def gold_fact_order_line(spark: SparkSession, root: str) -> DataFrame:
-    return workload(spark, root).fact_order_line
+    return workload(spark, root, LINES).fact_order_line
 
 
 @dataset
 def gold_fact_order(spark: SparkSession, root: str) -> DataFrame:
-    return workload(spark, root).fact_order
+    return workload(spark, root, LINES).fact_order
 
 
 @dataset
 def gold_daily_sales(spark: SparkSession, root: str) -> DataFrame:
-    return workload(spark, root).daily_sales
+    return workload(spark, root, LINES).daily_sales
 
 
 @dataset
@@ -115,17 +122,17 @@ def order_header_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 @dataset
 def gold_reconciliation_checks(spark: SparkSession, root: str) -> DataFrame:
-    return workload(spark, root).reconciliation_checks
+    return workload(spark, root, ALL_LAYERS).reconciliation_checks
 
 
 @dataset
 def gold_customer_daily_clv(spark: SparkSession, root: str) -> DataFrame:
-    return workload(spark, root).customer_daily_clv
+    return workload(spark, root, ORDERS).customer_daily_clv
 
 
 @dataset
 def gold_customer_profile(spark: SparkSession, root: str) -> DataFrame:
-    return workload(spark, root).customer_profile
+    return workload(spark, root, ORDERS).customer_profile
 
 
 OPTION_SUMMARY_SQL = _sql("SELECT * FROM option_summary")
@@ -141,44 +148,44 @@ GOLD_CUSTOMER_PROFILE_SQL = _select("customer_profile", customers.PROFILE_COLUMN
 
 @dataset
 def analysis_date(spark: SparkSession, root: str) -> DataFrame:
-    return workload(spark, root).analysis_date
+    return workload(spark, root, LINES).analysis_date
 
 
 @dataset
 def customer_lifetime_measures(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customer_lifetime_measures(workload(spark, root).customer_measures)
+    return customers.customer_lifetime_measures(workload(spark, root, ORDERS).customer_measures)
 
 
 @dataset
 def rfm_measures(spark: SparkSession, root: str) -> DataFrame:
-    return customers.rfm_measures(workload(spark, root).customer_measures)
+    return customers.rfm_measures(workload(spark, root, ORDERS).customer_measures)
 
 
 @dataset
 def period_spend_change(spark: SparkSession, root: str) -> DataFrame:
-    return customers.period_spend_change(workload(spark, root).customer_measures)
+    return customers.period_spend_change(workload(spark, root, ORDERS).customer_measures)
 
 
 @dataset
 def order_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return customers.order_gaps(workload(spark, root).customer_measures)
+    return customers.order_gaps(workload(spark, root, ORDERS).customer_measures)
 
 
 @dataset
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
-    ranked = customers.ranked_customers(workload(spark, root).customer_measures, scores=True, tiers=False)
+    ranked = customers.ranked_customers(workload(spark, root, ORDERS).customer_measures, scores=True, tiers=False)
     return ranked.select("user_id", "rfm_recency_score", "rfm_frequency_score", "rfm_monetary_score")
 
 
 @dataset
 def clv_tiers(spark: SparkSession, root: str) -> DataFrame:
-    ranked = customers.ranked_customers(workload(spark, root).customer_measures, scores=False, tiers=True)
+    ranked = customers.ranked_customers(workload(spark, root, ORDERS).customer_measures, scores=False, tiers=True)
     return ranked.select("user_id", "clv_quintile", "clv_tier")
 
 
 @dataset
 def churn_and_segments(spark: SparkSession, root: str) -> DataFrame:
-    return workload(spark, root).customer_profile.select("user_id", "churn_status", "customer_segment",
+    return workload(spark, root, ORDERS).customer_profile.select("user_id", "churn_status", "customer_segment",
                                                          "churn_threshold_days")
 
 
@@ -200,115 +207,115 @@ CHURN_AND_SEGMENTS_SQL = _select("customer_profile", ["user_id", "churn_status",
 
 @dataset
 def sales_overview(spark: SparkSession, root: str) -> DataFrame:
-    return reports.sales_overview(workload(spark, root).fact_order)
+    return reports.sales_overview(workload(spark, root, LINES).fact_order)
 
 
 @dataset
 def customer_overview(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_overview(workload(spark, root).customer_profile)
+    return reports.customer_overview(workload(spark, root, ORDERS).customer_profile)
 
 
 @dataset
 def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_trend(workload(spark, root).fact_order)
+    return reports.monthly_trend(workload(spark, root, LINES).fact_order)
 
 
 @dataset
 def clv_tier_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return reports.clv_tier_breakdown(workload(spark, root).customer_profile)
+    return reports.clv_tier_breakdown(workload(spark, root, ORDERS).customer_profile)
 
 
 @dataset
 def segment_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return reports.segment_breakdown(workload(spark, root).customer_profile)
+    return reports.segment_breakdown(workload(spark, root, ORDERS).customer_profile)
 
 
 @dataset
 def loyalty_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return reports.loyalty_breakdown(workload(spark, root).fact_order)
+    return reports.loyalty_breakdown(workload(spark, root, LINES).fact_order)
 
 
 @dataset
 def sales_channels(spark: SparkSession, root: str) -> DataFrame:
-    return reports.sales_channels(workload(spark, root).fact_order)
+    return reports.sales_channels(workload(spark, root, LINES).fact_order)
 
 
 @dataset
 def location_overview(spark: SparkSession, root: str) -> DataFrame:
-    return reports.location_overview(workload(spark, root).fact_order)
+    return reports.location_overview(workload(spark, root, LINES).fact_order)
 
 
 @dataset
 def loyalty_shares(spark: SparkSession, root: str) -> DataFrame:
-    return reports.loyalty_shares(workload(spark, root).fact_order)
+    return reports.loyalty_shares(workload(spark, root, LINES).fact_order)
 
 
 @dataset
 def top_locations(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_locations(workload(spark, root).fact_order)
+    return reports.top_locations(workload(spark, root, LINES).fact_order)
 
 
 @dataset
 def clv_tier_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.clv_tier_summary(workload(spark, root).customer_profile)
+    return reports.clv_tier_summary(workload(spark, root, ORDERS).customer_profile)
 
 
 @dataset
 def rfm_segment_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rfm_segment_summary(workload(spark, root).customer_profile)
+    return reports.rfm_segment_summary(workload(spark, root, ORDERS).customer_profile)
 
 
 @dataset
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_sales(workload(spark, root).fact_order)
+    return reports.monthly_sales(workload(spark, root, LINES).fact_order)
 
 
 @dataset
 def loyalty_performance(spark: SparkSession, root: str) -> DataFrame:
-    return reports.loyalty_performance(workload(spark, root).fact_order)
+    return reports.loyalty_performance(workload(spark, root, LINES).fact_order)
 
 
 @dataset
 def location_performance(spark: SparkSession, root: str) -> DataFrame:
-    return reports.location_performance(workload(spark, root).fact_order)
+    return reports.location_performance(workload(spark, root, ORDERS).fact_order)
 
 
 @dataset
 def discount_data_availability(spark: SparkSession, root: str) -> DataFrame:
-    return reports.discount_data_availability(workload(spark, root).fact_order)
+    return reports.discount_data_availability(workload(spark, root, LINES).fact_order)
 
 
 @dataset
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_customers(workload(spark, root).customer_profile)
+    return reports.top_customers(workload(spark, root, ORDERS).customer_profile)
 
 
 @dataset
 def top_customer_clv_evolution(spark: SparkSession, root: str) -> DataFrame:
-    w = workload(spark, root)
+    w = workload(spark, root, ORDERS)
     return reports.top_customer_clv_evolution(w.customer_measures, w.customer_daily_clv)
 
 
 @dataset
 def clv_evolution_summary(spark: SparkSession, root: str) -> DataFrame:
-    w = workload(spark, root)
+    w = workload(spark, root, ORDERS)
     return reports.clv_evolution_summary(reports.top_customer_clv_evolution(w.customer_measures,
                                                                             w.customer_daily_clv))
 
 
 @dataset
 def monthly_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_coverage(reports.monthly_sales(workload(spark, root).fact_order))
+    return reports.monthly_coverage(reports.monthly_sales(workload(spark, root, LINES).fact_order))
 
 
 @dataset
 def recent_months(spark: SparkSession, root: str) -> DataFrame:
-    return reports.recent_months(reports.monthly_sales(workload(spark, root).fact_order))
+    return reports.recent_months(reports.monthly_sales(workload(spark, root, LINES).fact_order))
 
 
 @dataset
 def customer_display_labels(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_display_labels(workload(spark, root).customer_profile)
+    return reports.customer_display_labels(workload(spark, root, ORDERS).customer_profile)
 
 
 SALES_OVERVIEW_SQL = _sql(reports.SALES_OVERVIEW_SQL)
@@ -449,14 +456,14 @@ WORKFLOW_RUN_AUDIT_SQL = audit.WORKFLOW_RUN_AUDIT_SQL
 
 @dataset
 def silver_quality_code_counts(spark: SparkSession, root: str) -> DataFrame:
-    w = workload(spark, root)
+    w = workload(spark, root, LINES)
     return silver.silver_quality_code_counts({DATE_DIM: w.silver_dates, ORDER_ITEMS: w.silver_items,
                                               ORDER_ITEM_OPTIONS: w.silver_options})
 
 
 @dataset
 def silver_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    w = workload(spark, root)
+    w = workload(spark, root, LINES)
     return silver.silver_reconciliation(w.sources, {DATE_DIM: w.silver_dates, ORDER_ITEMS: w.silver_items,
                                                     ORDER_ITEM_OPTIONS: w.silver_options})
 
@@ -518,12 +525,12 @@ PREPARE_ORDER_ITEMS_LOAD_SQL = landing.PREPARE_ORDER_ITEMS_LOAD_SQL
 
 @dataset
 def item_performance(spark: SparkSession, root: str) -> DataFrame:
-    return reports.item_performance(workload(spark, root).fact_order_line)
+    return reports.item_performance(workload(spark, root, LINES).fact_order_line)
 
 
 @dataset
 def daypart_sales(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daypart_sales(workload(spark, root).fact_order)
+    return reports.daypart_sales(workload(spark, root, LINES).fact_order)
 
 
 ITEM_PERFORMANCE_SQL = _sql(reports.ITEM_PERFORMANCE_SQL)

@@ -27,22 +27,29 @@ class OrderWorkload:
     """Silver and Gold frames derived from the raw source tables."""
 
     def __init__(self, sources: dict[str, DataFrame], ctx: RunContext = DEFAULT_CONTEXT,
-                 stage_dir: str | None = None):
-        """``stage_dir``: a shared folder where frames read by several steps are stored once."""
+                 stage_dir: str | None = None, staged: frozenset[str] = frozenset()):
+        """``stage_dir``: a shared folder where the frames named in ``staged`` are stored once.
+
+        Name a frame when the requested result reads it more than once
+        (``silver_order_items``, ``silver_order_item_options``,
+        ``fact_order_line``, ``fact_order``); it is then computed once and
+        read back from storage by every consumer.
+        """
         self.sources = sources
         self.ctx = ctx
         self.stage_dir = stage_dir
+        self.staged = staged
 
     def _staged(self, df: DataFrame, name: str) -> DataFrame:
-        if self.stage_dir is None:
+        if self.stage_dir is None or name not in self.staged:
             return df
         return stage(df, f"{self.stage_dir.rstrip('/')}/{name}")
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTEXT,
-                    stage_dir: str | None = None) -> "OrderWorkload":
+                    stage_dir: str | None = None, staged: frozenset[str] = frozenset()) -> "OrderWorkload":
         sources = {name: spread_narrow_scan(df) for name, df in read_sources(spark, root).items()}
-        return cls(sources, ctx, stage_dir)
+        return cls(sources, ctx, stage_dir, staged)
 
     @property
     def spark(self) -> SparkSession:
