@@ -535,3 +535,5 @@ def daypart_sales(spark: SparkSession, root: str) -> DataFrame:
 
 ITEM_PERFORMANCE_SQL = _sql(reports.ITEM_PERFORMANCE_SQL)
 DAYPART_SALES_SQL = _sql(reports.DAYPART_SALES_SQL)
+DAILY_ORDER_RUN_SQL = _sql(jobs.DAILY_ORDER_RUN_SQL)
+GOLD_BUSINESS_METRICS_RUN_SQL = _sql(jobs.GOLD_BUSINESS_METRICS_RUN_SQL)

@@ -252,3 +252,38 @@ def gold_published_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def stored_table_root(root: str, layer: str, table: str) -> str:
     return table_root(root, layer, table)
+
+
+# Reference SQL (DuckDB dialect) over the core Silver and Gold views; the load date is the run's (today, UTC).
+
+DAILY_ORDER_RUN_SQL = """
+SELECT 'bronze_snapshot_ingest' AS stage, 'order_items' AS table_name, count(*) AS rows_written,
+       CAST(0 AS BIGINT) AS quarantined_rows, 'SUCCEEDED' AS status FROM order_items
+UNION ALL SELECT 'bronze_snapshot_ingest', 'order_item_options', count(*), 0, 'SUCCEEDED' FROM order_item_options
+UNION ALL SELECT 'bronze_snapshot_ingest', 'date_dim', count(*), 0, 'SUCCEEDED' FROM date_dim
+UNION ALL SELECT 'silver_date_dim', 'date_dim', count(*) FILTER (WHERE _quality_status = 'ACCEPTED'),
+       count(*) FILTER (WHERE _quality_status = 'QUARANTINED'), 'SUCCEEDED' FROM silver_date_dim
+UNION ALL SELECT 'silver_order_items', 'order_items', count(*) FILTER (WHERE _quality_status = 'ACCEPTED'),
+       count(*) FILTER (WHERE _quality_status = 'QUARANTINED'), 'SUCCEEDED' FROM silver_order_items
+UNION ALL SELECT 'silver_order_item_options', 'order_item_options',
+       count(*) FILTER (WHERE _quality_status = 'ACCEPTED'),
+       count(*) FILTER (WHERE _quality_status = 'QUARANTINED'), 'SUCCEEDED' FROM silver_order_item_options
+UNION ALL SELECT 'gold_business_metrics_run', 'fact_order_line', count(*), 0, 'SUCCEEDED' FROM gold_fact_order_line
+UNION ALL SELECT 'gold_business_metrics_run', 'fact_order', count(*), 0, 'SUCCEEDED' FROM gold_fact_order
+UNION ALL SELECT 'gold_business_metrics_run', 'customer_daily_clv', count(*), 0, 'SUCCEEDED'
+       FROM gold_customer_daily_clv
+UNION ALL SELECT 'gold_business_metrics_run', 'customer_profile', count(*), 0, 'SUCCEEDED' FROM customer_measures
+UNION ALL SELECT 'gold_business_metrics_run', 'daily_sales', count(*), 0, 'SUCCEEDED' FROM gold_daily_sales
+"""
+
+GOLD_BUSINESS_METRICS_RUN_SQL = """
+SELECT CAST(current_date AS DATE) AS load_date, (SELECT max(order_date) FROM gold_fact_order) AS analysis_date,
+       (SELECT count(*) FROM gold_fact_order_line) AS fact_order_line_rows,
+       (SELECT count(*) FROM gold_fact_order) AS fact_order_rows,
+       (SELECT count(*) FROM gold_customer_daily_clv) AS customer_daily_clv_rows,
+       (SELECT count(*) FROM customer_measures) AS customer_profile_rows,
+       (SELECT count(*) FROM gold_daily_sales) AS daily_sales_rows,
+       (SELECT count(*) FROM gold_fact_order WHERE user_id IS NOT NULL) AS identified_order_count,
+       CAST(0 AS BIGINT) AS order_header_inconsistency_count, 365 AS rfm_lookback_days, 90 AS spend_period_days,
+       45 AS churn_threshold_days
+"""
