@@ -62,10 +62,6 @@ def percent(part: Column, whole: Column, places: int | None = None) -> Column:
     return round_half_up_ratio(part * F.lit(100), whole, places)
 
 
-def to_double(value: Column) -> Column:
-    return value.cast("double")
-
-
 def double_ratio(numerator: Column, denominator: Column) -> Column:
     """Unrounded double quotient of an exact numerator; null when dividing by zero."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

@@ -20,7 +20,7 @@ from ..context import RunContext
 from ..operators.gates import GateError, fail_on_rows, require_rows
 from ..operators.quality import ACCEPTED, STATUS_COLUMN
 from ..sources.manifests import write_manifest
-from ..sources.snapshots import read_layer, read_snapshot, table_root, write_snapshot, write_validated
+from ..sources.snapshots import read_layer, read_snapshot, write_snapshot, write_validated
 from ..sources.tables import DATE_DIM, ORDER_ITEM_OPTIONS, ORDER_ITEMS, SOURCE_TABLES
 from . import customers, gold, silver
 
@@ -250,10 +250,6 @@ def gold_published_totals(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql(GOLD_PUBLISHED_TOTALS_QUERY.format(prefix=prefix))
 
 
-def stored_table_root(root: str, layer: str, table: str) -> str:
-    return table_root(root, layer, table)
-
-
 # Reference SQL (DuckDB dialect) over the core Silver and Gold views; the load date is the run's (today, UTC).
 
 DAILY_ORDER_RUN_SQL = """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.context import RunContext
 from orderlake.operators.gates import GateError, fail_on_rows
-from orderlake.plans import customers, gold, silver
+from orderlake.plans import customers
 from orderlake.plans.workload import OrderWorkload
 from tests.helpers import ITEM_COLUMNS, OPTION_COLUMNS, calendar_2023, line, option, text_frame
 

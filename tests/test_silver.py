@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from orderlake.plans import silver
 from tests.helpers import DATE_COLUMNS, ITEM_COLUMNS, OPTION_COLUMNS, calendar_2023, line, option, text_frame
