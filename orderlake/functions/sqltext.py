@@ -1,6 +1,6 @@
 """Composition of SQL text from named parts.
 
-Reference SQL kept beside a query is written as plain SELECT statements
+Equivalent SQL kept beside a query is written as plain SELECT statements
 that read other parts by name; ``with_views`` chains them as common table
 expressions in dependency order.
 """

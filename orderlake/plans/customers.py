@@ -201,7 +201,7 @@ def customer_daily_clv(orders: DataFrame) -> DataFrame:
         "daily_revenue", "cumulative_order_count", "customer_lifetime_value", "analysis_date")
 
 
-# Reference SQL (DuckDB dialect) reading the Gold views by name. Gaps use a
+# Equivalent SQL (DuckDB dialect) reading the Gold views by name. Gaps use a
 # lag window and ranks use window functions, independently of the plans above.
 
 def _half_up(numerator: str, denominator: str) -> str:

@@ -217,7 +217,7 @@ def reconciliation_checks(silver_items: DataFrame, silver_options: DataFrame, su
             .withColumn("passed", F.col("left_value") == F.col("right_value")))
 
 
-# Reference SQL (DuckDB dialect) reading the Silver views by name.
+# Equivalent SQL (DuckDB dialect) reading the Silver views by name.
 
 OPTION_SUMMARY_SQL = """
 SELECT order_id, lineitem_id, CAST(sum(option_price) AS DECIMAL(20,2)) AS option_revenue,

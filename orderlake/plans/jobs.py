@@ -250,7 +250,7 @@ def gold_published_totals(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql(GOLD_PUBLISHED_TOTALS_QUERY.format(prefix=prefix))
 
 
-# Reference SQL (DuckDB dialect) over the core Silver and Gold views; the load date is the run's (today, UTC).
+# Equivalent SQL (DuckDB dialect) over the core Silver and Gold views; the load date is the run's (today, UTC).
 
 DAILY_ORDER_RUN_SQL = """
 SELECT 'bronze_snapshot_ingest' AS stage, 'order_items' AS table_name, count(*) AS rows_written,

@@ -377,7 +377,7 @@ def revenue_logic_summary(items: DataFrame, options: DataFrame) -> DataFrame:
     return wide.select(F.inline(stacked))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables.
+# Equivalent SQL (DuckDB dialect) over the raw tables.
 
 _WS = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]"
 

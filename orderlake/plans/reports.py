@@ -298,7 +298,7 @@ def customer_display_labels(profile: DataFrame) -> DataFrame:
                           segment_label("customer_segment").alias("segment_label"))
 
 
-# Reference SQL (DuckDB dialect) over the Gold views and the customer profile.
+# Equivalent SQL (DuckDB dialect) over the Gold views and the customer profile.
 
 def _mean_sql(total: str, count: str, money: bool = False) -> str:
     """SQL: exact mean rounded half up to 2 places, as a double."""

@@ -244,7 +244,7 @@ def option_orphan_stats(silver_options: DataFrame, silver_items: DataFrame) -> D
     return orphan_side.crossJoin(parent_orders).crossJoin(parent_pairs)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used to test the Spark
+# Equivalent SQL (DuckDB dialect) over the raw tables, used to test the Spark
 # plans above against an independent formulation of the same rules.
 
 _TEXT = "nullif(trim({c}), '')"

@@ -1,4 +1,4 @@
-"""Datasets against their reference SQL (DuckDB) on the smallest sample tables."""
+"""Datasets against their equivalent SQL (DuckDB) on the smallest sample tables."""
 
 import decimal
 import math
@@ -38,7 +38,7 @@ CASES = ["silver_date_dim", "silver_order_items", "silver_order_item_options", "
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_dataset_matches_reference_sql(spark, data_dir, name):
+def test_dataset_matches_equivalent_sql(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.001")
     df = getattr(datasets, name)(spark, folder)
     columns, expected = _duck(folder, getattr(datasets, f"{name.upper()}_SQL"))
