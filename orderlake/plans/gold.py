@@ -131,9 +131,28 @@ def fact_order_with_checks(lines: DataFrame) -> DataFrame:
     ).withColumn("has_identified_customer", F.col("user_id").isNotNull())
 
 
-def fact_order(lines: DataFrame) -> DataFrame:
-    """Order lines rolled up to one row per order."""
-    return fact_order_with_checks(lines).select(*FACT_ORDER_COLUMNS)
+def fact_order(lines: DataFrame, headers_checked: bool = False) -> DataFrame:
+    """Order lines rolled up to one row per order.
+
+    ``headers_checked``: the lines already passed :func:`order_header_conflicts`
+    with no row, so each order has one header. The header fields then join
+    the grouping key and the whole roll-up is a hash aggregate; otherwise
+    each header field takes its greatest value, which needs a sort-based
+    aggregate for text columns.
+    """
+    if not headers_checked:
+        return fact_order_with_checks(lines).select(*FACT_ORDER_COLUMNS)
+    return lines.groupBy("order_id", *ORDER_HEADER_COLUMNS).agg(
+        F.sum("item_revenue").cast(MONEY).alias("item_revenue"),
+        F.sum("option_revenue").cast(MONEY).alias("option_revenue"),
+        F.sum("line_revenue").cast(MONEY).alias("order_revenue"),
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("item_quantity").cast("long").alias("item_quantity"),
+        F.sum("option_quantity").cast("long").alias("option_quantity"),
+        F.sum("option_row_count").cast("long").alias("option_row_count"),
+        F.sum("repeated_option_occurrence_count").cast("long").alias("repeated_option_occurrence_count"),
+        F.bool_or("has_repeated_options").alias("has_repeated_options"),
+    ).withColumn("has_identified_customer", F.col("user_id").isNotNull()).select(*FACT_ORDER_COLUMNS)
 
 
 def daily_sales(lines: DataFrame) -> DataFrame:

@@ -142,7 +142,7 @@ def gold_business_metrics_job(spark: SparkSession, root: str, ctx: RunContext) -
     lines = gold.fact_order_line(items, summary, dates)
     write_snapshot(lines, stage_root, "gold", "fact_order_line", ctx.load_date)
     lines = read_snapshot(spark, stage_root, "gold", "fact_order_line", ctx.load_date)
-    orders = gold.fact_order(lines)
+    orders = gold.fact_order(lines, headers_checked=True)
     write_snapshot(orders, stage_root, "gold", "fact_order", ctx.load_date)
     orders = read_snapshot(spark, stage_root, "gold", "fact_order", ctx.load_date)
     adate = customers.analysis_date(orders).first()["analysis_date"]
