@@ -29,6 +29,8 @@ STEPS = [(a, b) for a in range(1, 4) for b in range(1, 5 - a)]  # between the le
 TRAINING_TEXTS = 2_000  # most labelled texts of each class that the machine learns from
 LANDMARKS = 300
 TELLING = 20.0  # log-likelihood ratio from which a word alone tells toxic texts from clean ones
+NEGATIVES = 10_000  # most clean words of each kind that it learns from: common ones, and near misses
+BLOCK = 10_000  # words whose subsequences are held at a time
 CACHED_WORDS = 400_000
 
 PUNCTUATION = re.compile(r"[^\w\s]+|_+")
@@ -70,10 +72,12 @@ class ToxicityModel:
     shift: float
 
     def margins(self, words: list[str]) -> np.ndarray:
-        total = np.zeros(len(words))
-        for word, code, weight in subsequences(words):
-            total += weight * np.bincount(word, self.table[code], len(words))
-        return total / norms(words) + self.offset
+        out = np.zeros(len(words))
+        for k in range(0, len(words), BLOCK):
+            block = words[k:k + BLOCK]
+            total = sum(weight * np.bincount(word, self.table[code], len(block)) for word, code, weight in subsequences(block))
+            out[k:k + BLOCK] = total / norms(block) + self.offset
+        return out
 
     def probability(self, margin: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -50, 50)))
@@ -144,7 +148,8 @@ def fit_sigmoid(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def train(texts: list[str], labels: list[int]) -> ToxicityModel:
     """Learn from labelled texts (1: toxic). Without texts of both classes every word scores alike."""
     y = np.array(labels)
-    bags = [list(set(words_of(t))) for t in texts]
+    same: dict[str, str] = {}  # one object for each distinct word
+    bags = [[same.setdefault(w, w) for w in sorted(set(words_of(t)))] for t in texts]
     toxic = Counter(w for bag, label in zip(bags, labels) if label for w in bag)
     clean = Counter(w for bag, label in zip(bags, labels) if not label for w in bag)
     n_toxic, n_clean = int(y.sum()), int((1 - y).sum())
@@ -161,7 +166,7 @@ def train(texts: list[str], labels: list[int]) -> ToxicityModel:
     kept = values > 1e-3
     whiten = vectors[:, kept] / np.sqrt(values[kept])
     rng = np.random.default_rng(7)
-    negatives = common if len(common) <= 10_000 else [common[i] for i in rng.choice(len(common), 10_000, replace=False)]
+    negatives = common if len(common) <= NEGATIVES else [common[i] for i in rng.choice(len(common), NEGATIVES, replace=False)]
     seen = set(telling)
     witnesses = told = Counter({w: toxic[w] for w in seen})
     model = None
@@ -179,12 +184,13 @@ def train(texts: list[str], labels: list[int]) -> ToxicityModel:
             np.add.at(table, code, step * scale[word])
         model = ToxicityModel(table.astype(np.float32), float(w[-1]), 1.0, 0.0)
         # In the next pass, the most toxic word of each toxic text stands for it, and near misses count as clean.
-        every = list(set(toxic) | set(clean))
+        every = list(same)
         margin = dict(zip(every, model.margins(every).tolist()))
         tops = [max(bag, key=lambda w: (margin[w], w), default="") for bag in bags]
         tops_of_toxic = Counter(t for t, label in zip(tops, labels) if label and margin.get(t, 0) > 0 and t not in clean)
         witnesses = (tops_of_toxic | Counter({w: 1 for w in told if w not in clean})) or told
-        negatives = sorted({*negatives, *(w for w in clean if margin[w] > -1)})
+        misses = sorted((w for w in clean if margin[w] > -1), key=lambda w: (-margin[w], w))[:NEGATIVES]
+        negatives = sorted({*negatives, *misses})
     best = np.array([margin.get(t, -1.0) for t in tops])
     model.slope, model.shift = fit_sigmoid(best, y)
     return model
