@@ -30,17 +30,19 @@ def rounded_quotient(numerator: Column, denominator: Column) -> Column:
 
 
 def round_half_up_ratio(numerator: Column, denominator: Column, places: int,
-                        numerator_scale: int = 0, as_double: bool = True) -> Column:
+                        numerator_scale: int = 0, as_double: bool = True, denominator_scale: int = 0) -> Column:
     """``numerator / denominator`` rounded half up to ``places`` decimals.
 
-    ``numerator_scale`` says how many decimals the numerator carries (2 for
-    money); it is shifted to an integer first so the division is exact.
+    ``numerator_scale`` and ``denominator_scale`` say how many decimals each
+    carries (2 for money); both are shifted to integers first so the division is exact.
     Returns a double, or a ``decimal(38, places)`` when ``as_double`` is false.
     """
     shifted = (numerator * F.lit(10 ** numerator_scale)).cast("decimal(38,0)") \
         if numerator_scale else _integral(numerator)
-    scaled = shifted * F.lit(10 ** places).cast("decimal(38,0)")
-    units = rounded_quotient(scaled, _integral(denominator) * F.lit(10 ** numerator_scale))
+    scaled = shifted * F.lit(10 ** (places + denominator_scale)).cast("decimal(38,0)")
+    whole = (denominator * F.lit(10 ** denominator_scale)).cast("decimal(38,0)") \
+        if denominator_scale else _integral(denominator)
+    units = rounded_quotient(scaled, whole * F.lit(10 ** numerator_scale))
     value = units.cast("decimal(38,0)") / F.lit(10 ** places).cast("decimal(38,0)")
     return value.cast("double") if as_double else value.cast(f"decimal(38,{places})")
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 order times: date, a space or 'T', time, optional fraction, optional 'Z'.
-ISO_UTC_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
+ISO_UTC_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?Z?$"
 # Whole numbers: optional sign, then digits only ('2.0' is not a whole number).
 WHOLE_NUMBER_PATTERN = r"^[+-]?\d+$"
 # Calendar keys: yyyy-MM-dd.
@@ -77,5 +77,6 @@ def parse_whole_number(column: str | Column) -> Column:
 
 
 def parse_lenient_number(column: str | Column) -> Column:
-    """Any numeric text (``2.0`` is 2) as a double; otherwise null."""
-    return F.trim(_c(column).cast("string")).try_cast("double")
+    """Any text of a finite number (``2.0`` is 2) as a double; otherwise null."""
+    value = F.trim(_c(column).cast("string")).try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)

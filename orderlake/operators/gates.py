@@ -19,14 +19,14 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str) -> None:
 
 def require_rows(df: DataFrame, what: str) -> None:
     if df.isEmpty():
-        raise GateError(f"{what} returned zero rows; existing output was not replaced.")
+        raise GateError(f"{what} has no rows")
 
 
 def fail_on_rows(df: DataFrame, what: str, sample: int = 5) -> None:
     """Raise when ``df`` has any row, quoting a few of them."""
     rows = df.take(sample)
     if rows:
-        raise GateError(f"{what}: {len(rows)}+ failing row(s), e.g. {rows}")
+        raise GateError(f"{what}: {df.count()} failing row(s), e.g. {rows}")
 
 
 def check_dataset(df: DataFrame, columns: Iterable[str], what: str, expected_rows: int | None = None) -> int:
@@ -34,7 +34,7 @@ def check_dataset(df: DataFrame, columns: Iterable[str], what: str, expected_row
     require_columns(df, columns, what)
     rows = df.count()
     if rows == 0:
-        raise GateError(f"{what} returned zero rows; existing output was not replaced.")
+        raise GateError(f"{what} has no rows")
     if expected_rows is not None and rows != expected_rows:
         raise GateError(f"{what} has {rows} rows, expected {expected_rows}.")
     return rows

@@ -7,7 +7,9 @@ given (it already covers the quantity) and is never multiplied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import CALENDAR_COLUMNS, calendar_attributes
@@ -95,8 +97,11 @@ def _header_conflict_aggregates() -> list:
     return aggs
 
 
+HEADER_FLAGS = [flag for _, flag in HEADER_CHECKS] + ["mixed_user_nulls"]
+
+
 def _conflicts(grouped: DataFrame) -> DataFrame:
-    flags = [flag for _, flag in HEADER_CHECKS] + ["mixed_user_nulls"]
+    flags = HEADER_FLAGS
     any_conflict = F.lit(False)
     for flag in flags:
         any_conflict = any_conflict | F.col(flag)
@@ -136,12 +141,14 @@ def fact_order(lines: DataFrame, headers_checked: bool = False) -> DataFrame:
 
     ``headers_checked``: the lines already passed :func:`order_header_conflicts`
     with no row, so each order has one header. The header fields then join
-    the grouping key and the whole roll-up is a hash aggregate; otherwise
-    each header field takes its greatest value, which needs a sort-based
-    aggregate for text columns.
+    the grouping key and the whole roll-up is a hash aggregate. Otherwise the
+    headers are checked in the same aggregate, and an order whose lines disagree is an error.
     """
     if not headers_checked:
-        return fact_order_with_checks(lines).select(*FACT_ORDER_COLUMNS)
+        checked = fact_order_with_checks(lines)
+        conflict = reduce(Column.__or__, [F.coalesce(F.col(c), F.lit(False)) for c in HEADER_FLAGS])
+        error = F.raise_error(F.concat(F.lit("the lines of an order disagree on its header: "), F.col("order_id")))
+        return (checked.filter(F.when(conflict, error.cast("boolean")).otherwise(True)).select(*FACT_ORDER_COLUMNS))
     return lines.groupBy("order_id", *ORDER_HEADER_COLUMNS).agg(
         F.sum("item_revenue").cast(MONEY).alias("item_revenue"),
         F.sum("option_revenue").cast(MONEY).alias("option_revenue"),
@@ -158,24 +165,23 @@ def fact_order(lines: DataFrame, headers_checked: bool = False) -> DataFrame:
 def daily_sales(lines: DataFrame) -> DataFrame:
     """Sales per date, location, channel, category, loyalty flag and currency.
 
-    Lines are first reduced to (group, order) grain; an order's user is a
-    header field, so distinct customers follow from that grain with a single
-    distinct aggregate and no row expansion.
+    Lines are first reduced to (group, order, user) grain, from which orders
+    and customers are counted.
     """
-    per_order = lines.groupBy(*DAILY_SALES_KEYS, "order_id").agg(
+    per_order = lines.groupBy(*DAILY_SALES_KEYS, "order_id", "user_id").agg(
         F.sum("item_revenue").alias("_item"), F.sum("option_revenue").alias("_option"),
         F.sum("line_revenue").alias("_total"), F.count(F.lit(1)).alias("_lines"),
-        F.sum("item_quantity").alias("_units"), F.max("user_id").alias("_user"),
+        F.sum("item_quantity").alias("_units"),
         F.sum("option_row_count").alias("_option_rows"),
         F.sum("repeated_option_occurrence_count").alias("_repeats"))
     return per_order.groupBy(*DAILY_SALES_KEYS).agg(
         F.sum("_item").cast(MONEY).alias("item_revenue"),
         F.sum("_option").cast(MONEY).alias("option_revenue"),
         F.sum("_total").cast(MONEY).alias("total_revenue"),
-        F.count(F.lit(1)).alias("order_count"),
+        F.count_distinct("order_id").alias("order_count"),
         F.sum("_lines").cast("long").alias("line_count"),
         F.sum("_units").cast("long").alias("units_sold"),
-        F.count_distinct("_user").alias("identified_customer_count"),
+        F.count_distinct("user_id").alias("identified_customer_count"),
         F.sum("_option_rows").cast("long").alias("option_row_count"),
         F.sum("_repeats").cast("long").alias("repeated_option_occurrence_count"),
     )

@@ -86,10 +86,11 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_rows"))), F.lit(0)).cast("long")
         .alias("normalized_null_count"),
         F.count_if(F.col("value").isNotNull()).alias("distinct_non_null"))
+    counts = ["row_count", "raw_null_count", "whitespace_only_count", "normalized_null_count", "distinct_non_null"]
     rows = F.col("row_count")
     non_null = rows - F.col("normalized_null_count")
-    types = F.broadcast(_documented_types(tables))
-    return per_column.join(types, on=["table_name", "column_name"], how="inner").select(
+    every = _documented_types(tables).join(per_column, on=["table_name", "column_name"], how="left").fillna(0, counts)
+    return every.select(
         "table_name", "column_name", "documented_data_type", "row_count", "raw_null_count",
         "whitespace_only_count", "normalized_null_count",
         F.coalesce(percent(F.col("normalized_null_count"), rows, places=4), F.lit(0.0)).alias("null_percent"),
@@ -302,7 +303,7 @@ def price_quantity_comparison(items: DataFrame) -> DataFrame:
     lines = items.select(
         F.col("item_name"), parse_lenient_number("item_price").alias("price"),
         parse_lenient_number("item_quantity").alias("quantity"))
-    usable = lines.filter(F.col("item_name").isNotNull() & F.col("price").isNotNull() & (F.col("quantity") > 0))
+    usable = lines.filter((F.col("item_name") != "") & F.col("price").isNotNull() & (F.col("quantity") > 0))
     counted = usable.groupBy("item_name", "quantity", "price").agg(F.count(F.lit(1)).alias("_n"))
     groups = counted.groupBy("item_name", "quantity").agg(
         F.sum("_n").cast("long").alias("rows"),
@@ -318,7 +319,7 @@ def price_quantity_comparison(items: DataFrame) -> DataFrame:
     return (joined.withColumn("implied_unit_amount", implied)
             .withColumn("implied_unit_to_quantity_one_ratio",
                         F.when(F.col("quantity_one_median_price") != 0, ratio))
-            .select("item_name", F.col("quantity").cast("int").alias("item_quantity"), "rows", "median_item_price",
+            .select("item_name", F.col("quantity").alias("item_quantity"), "rows", "median_item_price",
                     "minimum_item_price", "maximum_item_price", "quantity_one_rows", "quantity_one_median_price",
                     "implied_unit_amount", "implied_unit_to_quantity_one_ratio",
                     F.coalesce(F.col("implied_unit_to_quantity_one_ratio").between(0.90, 1.10), F.lit(False))
@@ -551,9 +552,9 @@ WITH g AS (
          max(p) AS maximum_item_price
   FROM (SELECT item_name, try_cast(trim(item_price) AS DOUBLE) AS p, try_cast(trim(item_quantity) AS DOUBLE) AS q
         FROM order_items)
-  WHERE item_name IS NOT NULL AND p IS NOT NULL AND q > 0 GROUP BY item_name, q
+  WHERE item_name <> '' AND isfinite(p) AND isfinite(q) AND q > 0 GROUP BY item_name, q
 )
-SELECT h.item_name, CAST(h.q AS INTEGER) AS item_quantity, h.rows, h.median_item_price, h.minimum_item_price,
+SELECT h.item_name, h.q AS item_quantity, h.rows, h.median_item_price, h.minimum_item_price,
        h.maximum_item_price, o.rows AS quantity_one_rows, o.median_item_price AS quantity_one_median_price,
        h.median_item_price / h.q AS implied_unit_amount,
        CASE WHEN o.median_item_price <> 0 THEN h.median_item_price / h.q / o.median_item_price END

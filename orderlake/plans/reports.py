@@ -147,7 +147,8 @@ def clv_tier_summary(profile: DataFrame) -> DataFrame:
         exact_mean(F.col("_orders"), F.col("customer_count")).alias("average_orders"),
         exact_mean(F.col("_rev"), F.col("customer_count"), money=True).alias("average_lifetime_revenue"),
         F.col("_rev").cast(TOTAL).alias("total_lifetime_revenue"),
-        F.when(F.col("_all") != 0, round_half_up_ratio(F.col("_rev") * 100, F.col("_all"), 2, numerator_scale=2))
+        F.when(F.col("_all") != 0, round_half_up_ratio(F.col("_rev") * 100, F.col("_all"), 2, numerator_scale=2,
+                                                            denominator_scale=2))
         .alias("identified_revenue_percent"))
         .orderBy(_tier_order()))
 

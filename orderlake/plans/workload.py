@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..context import RunContext
 from ..operators.quality import accepted
-from ..sources.staging import spread_narrow_scan, stage
+from ..sources.staging import stage
 from ..sources.tables import DATE_DIM, ORDER_ITEM_OPTIONS, ORDER_ITEMS, read_sources
 from . import customers, gold, silver
 
@@ -48,8 +48,7 @@ class OrderWorkload:
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTEXT,
                     stage_dir: str | None = None, staged: frozenset[str] = frozenset()) -> "OrderWorkload":
-        sources = {name: spread_narrow_scan(df) for name, df in read_sources(spark, root).items()}
-        return cls(sources, ctx, stage_dir, staged)
+        return cls(read_sources(spark, root), ctx, stage_dir, staged)
 
     @property
     def spark(self) -> SparkSession:

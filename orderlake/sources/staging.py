@@ -19,16 +19,3 @@ def stage(df: DataFrame, folder: str | None = None, name: str = "stage") -> Data
     target = folder if folder is not None else new_run_folder(df.sparkSession, name)
     df.write.mode("overwrite").parquet(target)
     return df.sparkSession.read.parquet(target)
-
-
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the session has cores.
-
-    A large table comes in many splits and is returned unchanged; a table
-    stored as a few large row groups would otherwise run its whole first
-    stage in a few tasks.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
