@@ -30,7 +30,8 @@ CODES = 64  # per subspace
 PROBE_SLACK = 0.6  # share of the link radius by which a list may lie behind the nearest one
 BLOCK_ROWS = 2_000  # vectors of a list compared with as many others in one task
 
-FOUND = "kind string, a long, b long"
+LINKS, EDGE = 0, 1  # kinds of rows found: a vector and its number of links, or two linked vectors
+FOUND = "kind long, a long, b long"
 
 
 def clusters(x: np.ndarray, count: int, rng: np.random.Generator, rounds: int = 8) -> np.ndarray:
@@ -111,7 +112,7 @@ def compare(rows: pd.DataFrame, quantiser: Quantiser, least_cosine: float) -> pd
     """Links between the stored and the probing vectors of one block of a list."""
     stored, asking = rows[rows["stored"]], rows[~rows["stored"]]
     if not len(stored) or not len(asking):
-        return pd.DataFrame({"kind": [], "a": [], "b": []})
+        return pd.DataFrame(np.zeros((0, 3), np.int64), columns=["kind", "a", "b"])
     here = int(rows["list"].iloc[0])
     x, y = (np.stack(part["unit"].to_numpy()).astype(float) for part in (stored, asking))
     codes, error = quantiser.encode(x, np.full(len(x), here))
@@ -136,10 +137,10 @@ def compare(rows: pd.DataFrame, quantiser: Quantiser, least_cosine: float) -> pd
             links[at[near]] += asking_copies[k]
             links[asked_at[k]] += copies[near].sum()
             others = np.setdiff1d(tree[at[near]], tree[asked_at[k]])
-            edges += [("edge", asked[k], nodes[other]) for other in others]
+            edges += [(EDGE, asked[k], nodes[other]) for other in others]
             tree[np.isin(tree, others)] = tree[asked_at[k]]
-    counts = [("links", nodes[i], links[i]) for i in np.flatnonzero(links)]
-    return pd.DataFrame(counts + edges, columns=["kind", "a", "b"])
+    counts = [(LINKS, nodes[i], links[i]) for i in np.flatnonzero(links)]
+    return pd.DataFrame(np.array(counts + edges, np.int64).reshape(-1, 3), columns=["kind", "a", "b"])
 
 
 def near_vectors(table: DataFrame, key: str, vector: str, group: str, least_cosine: float) -> DataFrame:
@@ -177,8 +178,8 @@ def near_vectors(table: DataFrame, key: str, vector: str, group: str, least_cosi
              .select(*fields, F.lit(True).alias("stored"), F.explode(every).alias("column"), own.alias("row")))
     found = stage(asks.union(holds).groupBy("grp", "list", "row", "column")
                   .applyInPandas(lambda block: compare(block, quantiser, least_cosine), FOUND), name="vectors")
-    counts = found.where("kind = 'links'").groupBy(F.col("a").alias("id")).agg(F.sum("b").alias("others"))
-    groups = connected_components(found.where("kind = 'edge'").select("a", "b"))
+    counts = found.where(F.col("kind") == LINKS).groupBy(F.col("a").alias("id")).agg(F.sum("b").alias("others"))
+    groups = connected_components(found.where(F.col("kind") == EDGE).select("a", "b"))
     linked = (units.join(counts, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
               .select("grp", "unit", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                       F.coalesce("component", "id").alias("component_id")))
