@@ -23,11 +23,11 @@ from ..sources.staging import stage
 from .components import connected_components
 
 SAMPLE = 20_000  # vectors that train the quantiser
-LIST_ROWS = 250  # vectors aimed at in one inverted list
+LIST_ROWS = 2_000  # vectors aimed at in one inverted list
 MOST_LISTS = 4_096
 SUBSPACES = 8
 CODES = 64  # per subspace
-PROBE_SLACK = 0.6  # share of the link radius by which a list may lie behind the nearest one
+PROBE_SLACK = 0.2  # share of the link radius by which a list may lie behind the nearest one
 BLOCK_ROWS = 2_000  # vectors of a list compared with as many others in one task
 
 LINKS, EDGE = 0, 1  # kinds of rows found: a vector and its number of links, or two linked vectors
@@ -71,17 +71,15 @@ class Quantiser:
 
     def probes(self, x: np.ndarray) -> list[np.ndarray]:
         """Home list of each vector, then the other lists whose border is near enough."""
-        gap = np.sqrt(np.maximum(((self.centres[:, None] - self.centres[None]) ** 2).sum(axis=2), 1e-12)) \
-            if len(self.centres) <= 512 else None
+        size = (self.centres ** 2).sum(axis=1)
         out = []
-        for row in x:
-            away = ((self.centres - row) ** 2).sum(axis=1)
-            home = int(away.argmin())
-            between = gap[home] if gap is not None else \
-                np.sqrt(np.maximum(((self.centres - self.centres[home]) ** 2).sum(axis=1), 1e-12))
-            border = (away - away[home]) / (2 * between)
-            near = np.flatnonzero(border <= PROBE_SLACK * self.radius)
-            out.append(np.concatenate(([home], near[near != home])))
+        for k in range(0, len(x), 500):
+            away = size - 2 * x[k:k + 500] @ self.centres.T  # squared distance, less the same for all lists
+            home = away.argmin(axis=1)
+            between = np.sqrt(np.maximum(size + size[home, None] - 2 * self.centres[home] @ self.centres.T, 1e-12))
+            near = away - away.min(axis=1, keepdims=True) <= 2 * between * PROBE_SLACK * self.radius
+            near[np.arange(len(home)), home] = False
+            out += [np.concatenate(([h], np.flatnonzero(row))) for h, row in zip(home, near)]
         return out
 
 
@@ -95,17 +93,29 @@ def fit(sample: np.ndarray, rows: int, least_cosine: float) -> Quantiser:
     return Quantiser(centres, [clusters(p, min(CODES, len(p)), rng) for p in parts], float(np.sqrt(2 - 2 * least_cosine)))
 
 
+def unit_vector(v: np.ndarray | None) -> np.ndarray | None:
+    """``v`` scaled to length one, or None if it has no direction."""
+    if v is None or not len(v):
+        return None
+    v = np.asarray(v, float)
+    largest = np.abs(v).max()
+    if not (np.isfinite(largest) and largest > 0):
+        return None
+    v = v / largest  # first, so that no square overflows or vanishes
+    return v / np.sqrt(v @ v) + 0.0
+
+
 def unit_vectors(table: DataFrame, key: str, vector: str, group: str) -> DataFrame:
     """The usable vectors, scaled to length one: (``id``, ``grp``, ``unit``)."""
-    values = F.transform(F.col(vector), lambda v: v.cast("double"))
-    usable = (F.col(group).isNotNull() & F.col(vector).isNotNull()
-              & F.forall(values, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))))
-    largest = F.array_max(F.transform("v", F.abs))  # divided by first, so that no square overflows or vanishes
-    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, v: s + v * v))
-    return (table.where(usable).select(F.col(key).cast("long").alias("id"), F.col(group).alias("grp"), values.alias("v"))
-            .withColumn("largest", largest).where("largest > 0")
-            .withColumn("v", F.transform("v", lambda v: v / F.col("largest")))
-            .select("id", "grp", F.transform("v", lambda v: v / length).alias("unit")))
+    @F.pandas_udf("array<double>")
+    def scaled(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for vectors in batches:
+            yield pd.Series([unit_vector(v) for v in vectors], dtype=object)
+
+    return (table.where(F.col(group).isNotNull())
+            .select(F.col(key).cast("long").alias("id"), F.col(group).alias("grp"),
+                    scaled(F.col(vector).cast("array<double>")).alias("unit"))
+            .where("unit is not null"))
 
 
 def compare(rows: pd.DataFrame, quantiser: Quantiser, least_cosine: float) -> pd.DataFrame:
@@ -171,11 +181,11 @@ def near_vectors(table: DataFrame, key: str, vector: str, group: str, least_cosi
     # A list with many vectors is cut in blocks on both sides, each pair of blocks compared by a task of its own.
     sizes = asking.groupBy("grp", "list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     own, every = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.sequence(F.lit(0), F.col("blocks") - 1)
-    fields = ["grp", "list", "id", "copies", "unit", "home", "probes"]
-    asks = asking.join(sizes, ["grp", "list"]).select(*fields, F.lit(False).alias("stored"), own.alias("column"),
-                                                      F.explode(every).alias("row"))
+    fields = ["grp", "list", "id", "copies", "unit", "home"]
+    asks = (asking.join(sizes, ["grp", "list"])
+            .select(*fields, F.lit(None).alias("probes"), F.lit(False).alias("stored"), own.alias("column"), F.explode(every).alias("row")))
     holds = (listed.withColumn("list", F.col("home")).join(sizes, ["grp", "list"])
-             .select(*fields, F.lit(True).alias("stored"), F.explode(every).alias("column"), own.alias("row")))
+             .select(*fields, "probes", F.lit(True).alias("stored"), F.explode(every).alias("column"), own.alias("row")))
     found = stage(asks.union(holds).groupBy("grp", "list", "row", "column")
                   .applyInPandas(lambda block: compare(block, quantiser, least_cosine), FOUND), name="vectors")
     counts = found.where(F.col("kind") == LINKS).groupBy(F.col("a").alias("id")).agg(F.sum("b").alias("others"))
