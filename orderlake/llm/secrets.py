@@ -74,9 +74,10 @@ def _forms(parts) -> list[str]:
 
 def postings(docs: DataFrame, key: str, text: str, trigrams: list[str]) -> DataFrame:
     """The inverted index of ``trigrams``: one row (``trigram``, ``key``) for each that a document contains in any case."""
-    lowered = docs.select(F.col(key).alias("key"), F.lower(F.col(text)).alias("lowered"))
-    found = F.filter(F.array(*map(F.lit, trigrams)), lambda t: F.contains(F.col("lowered"), t))
-    return lowered.select("key", F.explode(found).alias("trigram"))
+    # The lower-case text is the variable of a lambda, so that it is made once and not for each trigram.
+    found = F.transform(F.array(F.lower(F.col(text))), lambda lowered: F.filter(
+        F.array(*map(F.lit, trigrams)), lambda t: F.contains(lowered, t)))[0]
+    return docs.select(F.col(key).alias("key"), F.explode(found).alias("trigram"))
 
 
 def candidates(docs: DataFrame, key: str, text: str, rules: tuple[Rule, ...]) -> DataFrame:
@@ -91,11 +92,17 @@ def candidates(docs: DataFrame, key: str, text: str, rules: tuple[Rule, ...]) ->
             .where("found = wanted").groupBy("key").agg(F.collect_set("kind").alias("kinds")))
 
 
+def long_enough(rule: Rule) -> str:
+    """The pattern of ``rule``; if it repeats one set of characters, with the least length, which finds the same matches that count."""
+    simple = rule.value == 0 and re.fullmatch(r"(\[[^]]+\])\+", rule.pattern)
+    return f"{rule.pattern[:-1]}{{{rule.least},}}" if simple else rule.pattern
+
+
 def spans(text: Column, rule: Rule) -> Column:
     """Where the leftmost matches of ``rule`` that do not overlap lie: array of (start, end, kind), in code points."""
-    pattern = F.lit(rule.pattern)
-    sizes = F.struct(F.transform(F.split(text, rule.pattern, -1), F.length).alias("between"),
-                     F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"))
+    pattern = long_enough(rule)
+    sizes = F.struct(F.transform(F.split(text, pattern, -1), F.length).alias("between"),
+                     F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
 
     def placed(pair: Column) -> Column:
         start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,text:string>>").alias("out"))
@@ -114,12 +121,6 @@ def spans(text: Column, rule: Rule) -> Column:
     return F.transform(kept, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), F.lit(rule.kind).alias("kind")))
 
 
-def possible(text: Column, rule: Rule) -> Column:
-    """Whether ``text`` can hold a match that counts: a single pass for simple repetitions."""
-    simple = rule.value == 0 and re.fullmatch(r"(\[[^]]+\])\+", rule.pattern)
-    return F.rlike(text, F.lit(f"{rule.pattern[:-1]}{{{rule.least}}}" if simple else rule.pattern))
-
-
 def find_secrets(docs: DataFrame, key: str, text: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add ``secrets``: for each text an array of (``start``, ``end``, ``kind``), by start, then by order of the rules.
 
@@ -132,11 +133,11 @@ def find_secrets(docs: DataFrame, key: str, text: str, rules: tuple[Rule, ...] =
     content = F.coalesce(base[text], F.lit(""))
     if indexed:
         asked = candidates(base, key, text, indexed).select(F.col("key").alias("_key"), F.col("kinds").alias("_kinds"))
-        joined = base.join(asked, base[key] == F.col("_key"), "left")
+        joined = base.join(asked, base[key].eqNullSafe(F.col("_key")), "left")
     else:
         joined = base.withColumns({"_key": F.lit(None), "_kinds": F.lit(None)})
-    found = [F.when(F.array_contains("_kinds", r.kind) if r in indexed else possible(content, r), spans(content, r))
-             .otherwise(none) for r in rules]
+    found = [F.when(F.array_contains("_kinds", r.kind), spans(content, r)).otherwise(none) if r in indexed
+             else spans(content, r) for r in rules]
     place = {r.kind: i for i, r in enumerate(rules)}
     rank = F.create_map(*[F.lit(x) for pair in place.items() for x in pair])
     ordered = F.array_sort(F.transform(F.concat(*found), lambda s: F.struct(
