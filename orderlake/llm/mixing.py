@@ -72,14 +72,16 @@ def mix(docs: DataFrame, key: str, text: str, source: str, language: str, kept_s
     ``kept``. A column named ``mixing`` is replaced. Rows with a null key share one draw.
     """
     base = docs.drop("mixing")
-    parts = {"source": F.col(source), "language": F.col(language), "topic": F.coalesce(topic_of(F.col(text)), F.lit(OTHER_TOPIC))}
     words = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"[^ \t-\r]+")).cast("long")
-    cells = (base.select(*[value.alias(c) for c, value in parts.items()], words.alias("tokens"))
+    # Made before the join, which then need not carry texts that nobody reads.
+    marked = base.withColumns({"_topic": F.coalesce(topic_of(F.col(text)), F.lit(OTHER_TOPIC)), "_tokens": words})
+    parts = {"source": source, "language": language, "topic": "_topic"}
+    cells = (marked.select(*[F.col(c).alias(part) for part, c in parts.items()], F.col("_tokens").alias("tokens"))
              .groupBy(*parts).agg(F.sum("tokens").alias("tokens")))
-    raked = rake(cells, {c: tempered(cells, c, power) for c in parts}, kept_share)
-    raked = raked.select(*[F.col(c).alias(f"_{c}") for c in parts], F.col("probability").alias("_probability"))
-    same = reduce(Column.__and__, [value.eqNullSafe(F.col(f"_{c}")) for c, value in parts.items()])
-    kept = draw(F.col(key)) < F.col("_probability")
-    return base.join(raked, same).select(*[base[c] for c in base.columns], F.struct(
-        F.col("_topic").alias("topic"), words.alias("tokens"), F.col("_probability").alias("probability"),
+    raked = rake(cells, {part: tempered(cells, part, power) for part in parts}, kept_share)
+    raked = raked.select(*[F.col(part).alias(f"_raked_{part}") for part in parts], F.col("probability").alias("_probability"))
+    same = reduce(Column.__and__, [marked[c].eqNullSafe(F.col(f"_raked_{part}")) for part, c in parts.items()])
+    kept = draw(marked[key]) < F.col("_probability")
+    return marked.join(raked, same).select(*[marked[c] for c in base.columns], F.struct(
+        marked["_topic"].alias("topic"), marked["_tokens"].alias("tokens"), F.col("_probability").alias("probability"),
         kept.alias("kept")).alias("mixing"))
