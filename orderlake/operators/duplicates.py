@@ -56,11 +56,14 @@ def expand_groups(groups: DataFrame, size_column: str, occurrence_column: str) -
     """One row per occurrence 1..size of every group row.
 
     Groups are expanded in chunks of at most :data:`REPEAT_CHUNK_ROWS`, so
-    no generated array grows with the size of a hot group.
+    no generated array grows with the size of a hot group. The chunks are dealt
+    out before they become rows, so a hot group is expanded by many tasks.
     """
     chunk = REPEAT_CHUNK_ROWS
+    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a given number is not coalesced
     chunks = groups.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(size_column) - 1) / chunk).cast("int"))))
+    chunks = chunks.repartition(tasks, *groups.columns, "_chunk")
     start = F.col("_chunk") * chunk + 1
     stop = F.least(F.col(size_column), (F.col("_chunk") + 1) * chunk)
     return (chunks.withColumn(occurrence_column, F.explode(F.sequence(start.cast("int"), stop.cast("int"))))

@@ -17,6 +17,7 @@ from functools import cmp_to_key
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from .joins import broadcast_bounded
 
@@ -49,30 +50,29 @@ def _compare(keys: Sequence[SortKey]):
     return cmp
 
 
-def _after(keys: Sequence[SortKey], split: Sequence[object]) -> Column:
-    """True when a row sorts strictly after the literal split point."""
-    condition = F.lit(False)
-    for i in reversed(range(len(keys))):
-        key = keys[i]
-        c = F.col(key.column)
-        value = F.lit(split[i])
-        if split[i] is None:
-            beyond = c.isNotNull() if key.ascending else F.lit(False)
-            equal = c.isNull()
-        else:
-            beyond = (c > value) if key.ascending else ((c < value) | c.isNull())
-            equal = c == value
-        condition = beyond | (F.coalesce(equal, F.lit(False)) & condition)
-    return F.coalesce(condition, F.lit(False))
-
-
-def _range_of(keys: Sequence[SortKey], splits: Sequence[Sequence[object]], lo: int, hi: int) -> Column:
-    """Nested binary search: the number of split points a row sorts after."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(_after(keys, splits[mid]), _range_of(keys, splits, mid + 1, hi)) \
-        .otherwise(_range_of(keys, splits, lo, mid))
+def _range_of(df: DataFrame, keys: Sequence[SortKey], splits: Sequence[Sequence[object]]) -> Column:
+    """The number of split points a row sorts after.
+
+    The split points are one array per key, searched by halving steps, so the
+    expression does not grow with their number.
+    """
+    if not splits:
+        return F.lit(0)
+    points = [F.array(*[F.lit(split[i]) for split in splits]).cast(ArrayType(df.schema[key.column].dataType))
+              for i, key in enumerate(keys)]
+
+    def after(place: Column) -> Column:
+        condition = F.lit(False)
+        for key, values in reversed(list(zip(keys, points))):
+            own, split = F.col(key.column), F.get(values, place - 1)
+            more, less = (own, split) if key.ascending else (split, own)  # nulls count as the smallest value
+            beyond = F.coalesce(more > less, F.lit(False)) | (more.isNotNull() & less.isNull())
+            condition = beyond | (own.eqNullSafe(split) & condition)
+        return condition
+
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(splits).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda found, step: F.when(
+        (found + step <= len(splits)) & after(found + step), found + step).otherwise(found))
 
 
 def choose_splits(df: DataFrame, keys: Sequence[SortKey], ranges: int, total: int) -> list[tuple]:
@@ -81,8 +81,7 @@ def choose_splits(df: DataFrame, keys: Sequence[SortKey], ranges: int, total: in
         return []
     wanted = ranges * SAMPLE_ROWS_PER_RANGE
     fraction = min(1.0, 2.0 * wanted / total)
-    sample = (df.select(*[k.column for k in keys]).sample(False, fraction, seed=SAMPLE_SEED)
-              .limit(4 * wanted).collect())
+    sample = df.select(*[k.column for k in keys]).sample(False, fraction, seed=SAMPLE_SEED).collect()
     points = sorted((tuple(r) for r in sample), key=cmp_to_key(_compare(keys)))
     if len(points) < 2:
         return []
@@ -111,7 +110,7 @@ def global_rank(df: DataFrame, keys: Sequence[SortKey], rank_column: str, ranges
             total = df.count()
         splits = choose_splits(df, keys, ranges, total)
     columns = df.columns
-    ranged = df.select("*", _range_of(keys, splits, 0, len(splits)).alias("_range"))
+    ranged = df.select("*", _range_of(df, keys, splits).alias("_range"))
     order = [F.col(k.column).asc_nulls_first() if k.ascending else F.col(k.column).desc_nulls_last()
              for k in keys]
     local = ranged.select("*", F.row_number().over(Window.partitionBy("_range").orderBy(*order)).alias("_local"))

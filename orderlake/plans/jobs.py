@@ -121,13 +121,29 @@ def silver_order_item_options_job(spark: SparkSession, root: str, ctx: RunContex
                        {"repeat_statistics": repeat, "orphan_statistics": orphans})
 
 
+def _gold_revenue_totals(tables: dict[str, DataFrame]) -> dict[str, str]:
+    """Exact revenue totals of the Gold tables, as text."""
+    revenue = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("decimal(30,2)").cast("string")
+    identified = F.when(F.col("user_id").isNotNull(), F.col("order_revenue"))
+    totals = {
+        "fact_order_line": {name: revenue(name) for name in ("item_revenue", "option_revenue", "line_revenue")},
+        "fact_order": {"order_revenue": revenue("order_revenue"), "identified_order_revenue": revenue(identified)},
+        "customer_profile": {"customer_lifetime_revenue": revenue("lifetime_revenue")},
+        "daily_sales": {"daily_sales_revenue": revenue("total_revenue")},
+    }
+    found = {}
+    for table, sums in totals.items():
+        found |= tables[table].agg(*[value.alias(name) for name, value in sums.items()]).first().asDict()
+    return found
+
+
 def gold_business_metrics_job(spark: SparkSession, root: str, ctx: RunContext) -> DataFrame:
     """Build, gate, reconcile and publish the five Gold tables for ``ctx.load_date``.
 
     The Gold tables are first written to a staging folder of this run, and
     the header gate and the seven reconciliation checks run on the stored
     copies; only when all pass are they published under ``gold/`` for the
-    date, and the manifest is written last.
+    date. They can then be queried as the views ``gold_<table>``, and the manifest is written last.
     """
     items = read_snapshot(spark, root, "silver", ORDER_ITEMS, ctx.load_date)
     options = read_snapshot(spark, root, "silver", ORDER_ITEM_OPTIONS, ctx.load_date)
@@ -164,14 +180,16 @@ def gold_business_metrics_job(spark: SparkSession, root: str, ctx: RunContext) -
     for name in GOLD_TABLES:
         stamped = stamp_lineage(staged[name], {"_gold_run_id": ctx.run_id, "_gold_processed_at_utc": ctx.processed_at_utc})
         counts[name] = write_snapshot(stamped, root, "gold", name, ctx.load_date)
-    totals = {c["check_name"]: str(c["left_value"]) for c in checks}
+    register_gold_views(spark, root)
     identified = staged["fact_order"].filter(F.col("user_id").isNotNull()).count()
     write_manifest(spark, root, "gold", ctx.load_date, ctx.run_id, "gold_business_metrics_summary", {
         "status": SUCCEEDED, "job_name": "gold-business-metrics", "run_id": ctx.run_id, "load_date": ctx.load_date,
         "completed_at_utc": _now(), "analysis_date": str(adate),
         "parameters": {"rfm_lookback_days": ctx.rfm_lookback_days, "spend_period_days": ctx.spend_period_days,
                        "churn_threshold_days": ctx.churn_threshold_days},
-        "output_counts": counts, "revenue_totals": totals,
+        "silver_input_counts": {DATE_DIM: dates.count(), ORDER_ITEMS: items.count(), ORDER_ITEM_OPTIONS: options.count()},
+        "order_header_inconsistency_count": 0, "identified_order_count": identified,
+        "output_counts": counts, "revenue_totals": _gold_revenue_totals(staged),
         "reconciliation": {c["check_name"]: bool(c["passed"]) for c in checks
                            if c["check_name"] != "summarised_options_equal_silver_options"},
         "reconciliation_passed": True})

@@ -1,6 +1,8 @@
 """The daily chain: serial stages, one context, idempotent reruns, untouched other dates."""
 
+import json
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +38,15 @@ def test_rerun_is_idempotent_and_other_dates_untouched(spark, data_dir, scratch)
     audit.require_run_passed(result, "2024-02-21")
     latest = {r.stage: r.run_id for r in result.filter(F.col("load_date") == "2024-02-21").collect()}
     assert set(latest.values()) == {"r3"}
+    gold = [json.loads(r.body) for r in read_manifests(spark, lake).filter(F.col("body").contains("gold-business-metrics")).collect()]
+    written = next(m for m in gold if m["run_id"] == "r3")
+    sums = spark.sql("SELECT sum(item_revenue), sum(option_revenue), sum(line_revenue) FROM gold_fact_order_line "
+                     "WHERE load_date = DATE '2024-02-21'").first()
+    totals = {name: Decimal(text) for name, text in written["revenue_totals"].items()}
+    assert (totals["item_revenue"], totals["option_revenue"], totals["line_revenue"]) == tuple(sums)
+    assert totals["order_revenue"] == totals["daily_sales_revenue"] == totals["line_revenue"]
+    assert totals["identified_order_revenue"] == totals["customer_lifetime_revenue"] < totals["order_revenue"]
+    assert written["silver_input_counts"]["order_items"] == before[("silver", "order_items", "2024-02-21")]
 
 
 def test_empty_source_is_refused_before_writing(spark, data_dir, scratch):

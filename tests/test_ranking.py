@@ -18,6 +18,14 @@ def test_global_rank_matches_row_number(spark):
         assert got.join(ref, "user_id").filter("r != r2").count() == 0
 
 
+def test_many_ranges_do_not_enlarge_the_plan(spark):
+    df = spark.range(5000).select(F.col("id"), F.when(F.col("id") % 7 > 0, F.col("id") % 100).alias("v"))
+    got = global_rank(df, [SortKey("v", False), SortKey("id")], "r", ranges=1000)
+    rows = sorted(df.collect(), key=lambda r: (r.v is None, -(r.v or 0), r.id))
+    assert {r.id: r.r for r in got.collect()} == {r.id: i + 1 for i, r in enumerate(rows)}
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("CASE WHEN") < 10
+
+
 def test_scores_and_tiles_match_window_functions(spark):
     for n in (1, 2, 4, 5, 6, 13, 101):
         d = spark.range(n).withColumn("u", F.format_string("%04d", "id"))

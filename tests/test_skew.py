@@ -17,6 +17,12 @@ def test_repeat_group_larger_than_a_chunk_is_numbered_exactly(spark):
     assert out.filter("k != 'o1'").filter("size != 1 or occurrence != 1").count() == 0
 
 
+def test_hot_repeat_group_is_expanded_by_several_tasks(spark):
+    groups = spark.createDataFrame([("hot", duplicates.REPEAT_CHUNK_ROWS * 12)], "k string, size int")
+    out = duplicates.expand_groups(groups, "size", "occurrence")
+    assert out.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_hot_duplicate_key_flags_every_copy(spark):
     df = spark.range(20000).select(
         F.when(F.col("id") % 10 != 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("key"))
