@@ -7,6 +7,9 @@ block, passages are parsed in document order: a factor runs on as long as its
 next window occurs in an earlier document of the block, so factors have
 ``window`` words at least, and each window across the boundary of two factors is looked up
 itself. The words of all factors are the repeated words of a document.
+
+A short text that many documents share, such as a footer, is the seed of different windows in each of them.
+Seeds are therefore counted first, and the windows of a frequent seed become blocks of their own.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so that it has an inverse modulo 2*
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 HELD_PASSAGES = 200_000
 HELD_WINDOWS = 2_000_000
+SEED_GROUPS = 1 << 16  # seeds are counted in groups, so that the counts have a fixed size
+BLOCK_WINDOWS = 1 << 14  # a group with fewer windows is never divided
 
 PASSAGES = "doc long, start int, seed long, windows binary"
 SPANS = "doc long, spans binary"
@@ -62,14 +67,31 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - span)], values[width - span:])
 
 
+def word_hashes(text: str) -> np.ndarray:
+    import xxhash
+
+    words = text.encode().split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def window_seeds(hashes: np.ndarray, window: int, seed: int) -> np.ndarray:
+    """The seed of every window, given a hash for each word."""
+    return sliding_min(sequence_hashes(hashes, seed), window - seed + 1)
+
+
+def seed_groups(seeds: np.ndarray) -> np.ndarray:
+    return (mixed(seeds) % np.uint64(SEED_GROUPS)).astype(np.int64)  # mixed, as seeds are minima and thus small
+
+
 class Passages:
     """Passages of a task's documents, each distinct one kept for the smallest document only.
 
     A passage that many documents share thus leaves a task once, and its block stays small.
+    Where ``divided`` is true for the group of a seed, each window is a passage with a seed of its own.
     """
 
-    def __init__(self, window: int, seed: int):
-        self.window, self.seed = window, seed
+    def __init__(self, window: int, seed: int, divided: np.ndarray):
+        self.window, self.seed, self.divided = window, seed, divided
         self.clear()
 
     def clear(self) -> None:
@@ -77,15 +99,17 @@ class Passages:
         self.held = 0
 
     def add(self, doc: int, text: str) -> None:
-        import xxhash
-
-        words = text.encode().split()
-        if len(words) < self.window:
+        hashes = word_hashes(text)
+        if len(hashes) < self.window:
             return
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         windows = sequence_hashes(hashes, self.window)
-        seeds = sliding_min(sequence_hashes(hashes, self.seed), self.window - self.seed + 1)
-        starts = np.flatnonzero(np.concatenate(([True], seeds[1:] != seeds[:-1])))
+        seeds = window_seeds(hashes, self.window, self.seed)
+        opens = np.concatenate(([True], seeds[1:] != seeds[:-1]))
+        if self.divided.any():
+            alone = self.divided[seed_groups(seeds)]
+            opens[1:] |= alone[1:]
+            seeds = np.where(alone, mixed(seeds ^ windows), seeds)
+        starts = np.flatnonzero(opens)
         ends = np.append(starts[1:], len(windows))
         self.docs.append(np.full(len(starts), doc))
         self.starts.append(starts)
@@ -183,24 +207,48 @@ def span_batch(doc: np.ndarray, spans: list[bytes]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(spans, pa.binary())], names=["doc", "spans"])
 
 
-def repeated_spans(docs: DataFrame, key: str, text: str, window: int = 50, seed: int = 20) -> DataFrame:
-    """Word spans of each document that lie in a window which also starts in a document with a smaller ``key``.
+def frequent_seeds(docs: DataFrame, window: int, seed: int) -> np.ndarray:
+    """For each group of seeds, whether it has so many windows that they have to be divided."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SEED_GROUPS, np.int64)
+        for _, texts in text_chunks(batches, "text"):
+            for content in texts:
+                hashes = word_hashes(content)
+                if len(hashes) >= window:
+                    np.add.at(total, seed_groups(window_seeds(hashes, window, seed)), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], names=["part", "n"])
+
+    sums = docs.mapInArrow(counted, "part int, n long").groupBy("part").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(SEED_GROUPS, np.int64)
+    total[sums["part"].to_numpy()] = sums["n"].to_numpy()
+    return total > max(BLOCK_WINDOWS, 4 * total.mean())
+
+
+def seeded_passages(docs: DataFrame, key: str, text: str, window: int, seed: int) -> DataFrame:
+    """The passages of all documents with the ``seed`` of their block; negative starts mark spans known to repeat."""
+    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    divided = frequent_seeds(texts, window, seed)
 
-    Returns (``doc``, ``spans``): packed 32-bit pairs of first word and the word
-    behind the last; a document may have several rows, and none if nothing repeats.
-    """
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = Passages(window, seed)
+        held = Passages(window, seed, divided)
         for rows, texts in text_chunks(batches, "text"):
             for doc, content in zip(rows.column(0).to_pylist(), texts):
                 held.add(doc, content)
-            if held.held >= HELD_PASSAGES:
-                yield from held.flush()
+                if held.held >= HELD_PASSAGES:
+                    yield from held.flush()
         yield from held.flush()
 
-    found = (docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-             .mapInArrow(passages, PASSAGES))
-    blocks = found.repartition("seed").sortWithinPartitions("seed", "doc")
+    return texts.mapInArrow(passages, PASSAGES)
+
+
+def repeated_spans(docs: DataFrame, key: str, text: str, window: int = 50, seed: int = 20) -> DataFrame:
+    """Word spans of each document that lie in a window which also starts in a document with a smaller ``key``.
+
+    Returns (``doc``, ``spans``): packed 32-bit pairs of first word and the word
+    behind the last; a document may have several rows, and none if nothing repeats.
+    """
+    blocks = seeded_passages(docs, key, text, window, seed).repartition("seed").sortWithinPartitions("seed", "doc")
     return blocks.mapInArrow(lambda batches: parse_blocks(batches, window), SPANS)
 
 

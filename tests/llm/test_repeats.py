@@ -1,6 +1,8 @@
 import random
 
-from orderlake.llm.repeats import remove_repeats
+from pyspark.sql import functions as F
+
+from orderlake.llm.repeats import BLOCK_WINDOWS, remove_repeats, seeded_passages
 
 
 def by_windows(docs, window):
@@ -48,3 +50,15 @@ def test_empty_table_and_clashing_columns(spark):
     frame = spark.createDataFrame([(1, "a b", "old")], "doc_id long, text string, kept string")
     assert remove_repeats(frame, "doc_id", "text").select("doc_id", "kept").collect() == [(1, "a b")]
     assert remove_repeats(frame.limit(0), "doc_id", "text").count() == 0
+
+
+def test_a_footer_of_many_documents_is_not_one_block(spark):
+    # Made-up texts around one footer, shorter than a window; every tenth text repeats the one before it.
+    footer = " ".join(f"footer{j}" for j in range(30))
+    part = lambda i, name: " ".join(f"{name}{i - (i % 10 == 9)}w{j}" for j in range(40))
+    docs = [(i, f"{part(i, 'a')} {footer} {part(i, 'b')}") for i in range(4_000)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    blocks = seeded_passages(frame, "doc_id", "text", 50, 20).where("start >= 0").groupBy("seed")
+    assert blocks.agg(F.sum(F.octet_length("windows") / 8).alias("n")).agg(F.max("n")).first()[0] <= BLOCK_WINDOWS
+    got = {r.doc_id: (r.kept, r.n_words, r.n_removed) for r in remove_repeats(frame, "doc_id", "text").collect()}
+    assert got == by_windows(docs, 50)
