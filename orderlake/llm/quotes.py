@@ -1,9 +1,11 @@
 """Conversations from messages that quote what they answer.
 
-Lines that begin with ``>`` are quotes, one level for each sign. The words of each
-level are normalised and hashed, and joined to the latest earlier message whose own words have
-the same hash. A message answers the message of its lowest level that is found. Following the
-answers up to the first message gives conversations in order of reply, and quotes are left out of their texts.
+Lines that begin with ``>`` are quotes, one level for each sign. The words of each level, and
+of its paragraphs, lines and sentences, are normalised and hashed, and joined to the latest earlier message
+with a passage of its own of the same hash. So a quote is found if it is whole or partial, wrapped anew, or
+mixed with quotes of other messages, but not if it holds only parts of lines and sentences. A message answers
+the one that its longest passage comes from, at the lowest level where any is found. Following the answers up to
+the first message gives conversations in order of reply, and quotes are left out of their texts.
 """
 
 from __future__ import annotations
@@ -14,27 +16,41 @@ from pyspark.sql import functions as F
 from ..sources.staging import stage
 
 SIGNS = r"^(?:[ \t]*>)*"
+SENTENCE_END = r"(?<=[.!?])(?=\s)|(?<=[。！？])"
+STOP = "\x02"  # put behind each sentence
+LEAST_LETTERS = 20  # a shorter passage tells its message only if it is a good part of the quote
+LEAST_SHARE = 0.25
 PERIOD = 4_096  # ids between two marks when the latest earlier message is looked up
 
 
-def passages(text: Column) -> Column:
-    """The words of each quote level in ``text``, lowest level first: array of (``level``, ``words``); level 0 is its own."""
+def levels(text: Column) -> Column:
+    """The words of each quote level in ``text``, lowest level first: array of (``level``, ``words``, ``runs``); level 0 is its own.
+
+    ``runs`` has an empty line for each line of another level, so that what these part stays apart.
+    """
     lines = F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), lambda line: F.struct(
         F.regexp_count(F.regexp_extract(line, SIGNS, 0), F.lit(">")).alias("level"),
         F.regexp_replace(line, SIGNS + " ?", "").alias("words")))
 
     def joined(every: Column) -> Column:
-        levels = F.array_sort(F.array_distinct(every["level"]))
-        return F.transform(levels, lambda n: F.struct(n.alias("level"), F.array_join(
-            F.transform(F.filter(every, lambda x: x["level"] == n), lambda x: x["words"]), "\n").alias("words")))
+        return F.transform(F.array_sort(F.array_distinct(every["level"])), lambda n: F.struct(
+            n.alias("level"),
+            F.array_join(F.transform(F.filter(every, lambda x: x["level"] == n), lambda x: x["words"]), "\n").alias("words"),
+            F.array_join(F.transform(every, lambda x: F.when(x["level"] == n, x["words"]).otherwise("")), "\n").alias("runs")))
 
     return F.transform(F.array(lines), joined)[0]
 
 
-def passage_hash(words: Column) -> Column:
-    """Hash of ``words`` without case, punctuation and spacing; null if nothing is left."""
-    plain = F.regexp_replace(F.lower(words), r"[^\p{L}\p{N}]+", "")
-    return F.when(plain != "", F.xxhash64(plain))
+def passages(runs: Column) -> Column:
+    """The distinct passages of ``runs`` without case, punctuation and spacing: all of it, its paragraphs, lines and sentences."""
+    stopped = F.regexp_replace(F.lower(runs), SENTENCE_END, STOP)
+    plain = F.regexp_replace(stopped, rf"[^\p{{L}}\p{{N}}\n{STOP}]+", "")
+
+    def parts(every: Column) -> Column:
+        split = F.concat(F.array(every), *[F.split(every, at) for at in (r"\n\n+", r"\n", rf"\n{STOP}?\n+|{STOP}")])
+        return F.array_distinct(F.filter(F.transform(split, lambda p: F.translate(p, "\n" + STOP, "")), lambda p: p != ""))
+
+    return F.transform(F.array(plain), parts)[0]
 
 
 def latest_before(asked: DataFrame, stored: DataFrame) -> DataFrame:
@@ -62,18 +78,20 @@ def latest_before(asked: DataFrame, stored: DataFrame) -> DataFrame:
 def threads(links: DataFrame) -> DataFrame:
     """Follow ``parent`` from each ``id`` to the top: (``id``, ``parent``, ``conversation``, ``depth``).
 
-    Every pass doubles the distance covered, so a long conversation takes few passes.
+    Every pass doubles the distance covered, so a long conversation takes few passes, and
+    only messages that have not reached the top take part in the next one.
     """
     state = stage(links.select("id", "parent", F.coalesce("parent", "id").alias("up"),
-                               F.col("parent").isNotNull().cast("long").alias("depth")), name="threads")
-    while True:
-        above = state.select(F.col("id").alias("_id"), F.col("up").alias("_up"), F.col("depth").alias("_depth"))
-        moved = stage(state.join(above, F.col("up") == F.col("_id"))
+                               F.col("parent").isNotNull().cast("long").alias("depth"),
+                               F.col("parent").isNotNull().alias("open")), name="threads")
+    done, still = state.where("not open"), state.where("open")
+    while not still.isEmpty():
+        above = done.unionByName(still).select(*[F.col(c).alias(f"_{c}") for c in ("id", "up", "depth", "open")])
+        moved = stage(still.join(above, F.col("up") == F.col("_id"))
                       .select("id", "parent", F.col("_up").alias("up"), (F.col("depth") + F.col("_depth")).alias("depth"),
-                              (F.col("up") != F.col("_up")).alias("moved")), name="threads")
-        state = moved.drop("moved")
-        if moved.where("moved").isEmpty():
-            return state.withColumnRenamed("up", "conversation")
+                              F.col("_open").alias("open")), name="threads")
+        done, still = done.unionByName(moved.where("not open")), moved.where("open")
+    return done.drop("open").withColumnRenamed("up", "conversation")
 
 
 def conversations(messages: DataFrame, key: str, text: str) -> DataFrame:
@@ -83,14 +101,19 @@ def conversations(messages: DataFrame, key: str, text: str) -> DataFrame:
     ``depth`` (answers between the two), ``key``, ``reply_to`` and ``text`` without quotes. A message that quotes nothing
     known, or is null or empty, starts a conversation. Rows with a null key are left out.
     """
-    parsed = stage(messages.where(F.col(key).isNotNull())
-                   .select(F.col(key).cast("long").alias("id"), passages(F.col(text)).alias("parts")), name="quotes")
-    parts = parsed.select("id", F.explode("parts").alias("p")).select(
-        "id", "p.level", passage_hash(F.col("p.words")).alias("hash")).where("hash is not null")
-    found = latest_before(parts.where("level > 0"), parts.where("level = 0").select("hash", "id")).where("found is not null")
-    answers = found.groupBy("id").agg(F.min_by("found", "level").alias("parent"))
+    split = messages.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), levels(F.col(text)).alias("levels"))
+    own = F.filter("levels", lambda n: n["level"] == 0)
+    hashed = F.transform("levels", lambda n: F.struct(n["level"].alias("level"), F.transform(passages(n["runs"]), lambda p: F.struct(
+        F.xxhash64(p).alias("hash"), F.length(p).alias("size"))).alias("passages")))
+    parsed = stage(split.select("id", F.trim(F.coalesce(F.get(own, F.lit(0))["words"], F.lit(""))).alias("text"),
+                                hashed.alias("levels")), name="quotes")
+    parts = (parsed.select("id", F.explode("levels").alias("n"))
+             .select("id", "n.level", F.array_max("n.passages.size").alias("all"), F.explode("n.passages").alias("p"))
+             .select("id", "level", "p.hash", "p.size", (F.col("p.size") >= F.least(F.lit(LEAST_LETTERS), F.col("all") * LEAST_SHARE)).alias("telling")))
+    found = (latest_before(parts.where("level > 0 and telling").drop("telling"), parts.where("level = 0").select("hash", "id"))
+             .where("found is not null"))
+    matched = found.groupBy("id", "level", "found").agg(F.max("size").alias("longest"), F.sum("size").alias("size"))
+    answers = matched.groupBy("id").agg(F.max_by("found", F.struct(-F.col("level"), "longest", "size", "found")).alias("parent"))
     joined = threads(parsed.select("id").join(answers, "id", "left"))
-    own = F.filter("parts", lambda p: p["level"] == 0)
-    texts = parsed.select("id", F.trim(F.coalesce(F.get(own, F.lit(0))["words"], F.lit(""))).alias("text"))
-    return joined.join(texts, "id").select("conversation", "depth", F.col("id").alias(key),
+    return joined.join(parsed.select("id", "text"), "id").select("conversation", "depth", F.col("id").alias(key),
                                            F.col("parent").alias("reply_to"), "text")

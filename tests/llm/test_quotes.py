@@ -20,3 +20,19 @@ def test_long_conversation_and_empty_table(spark):
     frame = spark.createDataFrame(rows, "id long, text string")
     assert {(r.conversation, r.depth) for r in conversations(frame, "id", "text").collect()} == {(1, i) for i in range(39)}
     assert conversations(frame.limit(0), "id", "text").count() == 0
+
+
+def test_partial_and_interleaved_quotes_are_linked(spark):
+    # The messages are made up for the test.
+    first = "Hello all,\n\nthe boat leaves from the old\nharbour at nine. Bring warm clothes.\n\nLunch is on board.\n\nThanks"
+    rows = [(1, first), (2, "I can not come on that day.\nIs there another trip in June?"), (3, "Unrelated.\nThanks"),
+            (10, "Good.\n> Lunch is on board."),  # a paragraph
+            (11, "Which ones?\n> Bring warm clothes."),  # a sentence within a line
+            (12, "Where?\n> the boat leaves from the old harbour at nine.\n> Bring warm\n> clothes."),  # wrapped anew
+            (13, "> Lunch is on board.\nNice.\n> Is there another trip in June?\nYes, on the 4th."),  # two messages
+            (14, "Sure\n> Words that no message of this table has in it\n> Thanks"),  # only a common word is known
+            (15, "And?\n> Yes, on the 4th.\n>> Is there another trip in June?")]
+    got = {r.id: (r.conversation, r.reply_to)
+           for r in conversations(spark.createDataFrame(rows, "id long, text string"), "id", "text").collect()}
+    assert got == {1: (1, None), 2: (2, None), 3: (3, None), 10: (1, 1), 11: (1, 1), 12: (1, 1), 13: (2, 2),
+                   14: (14, None), 15: (2, 13)}
