@@ -19,6 +19,7 @@ TOPICS = (  # the first pattern found in a text names its topic
     ("announcement", r"\p{Lu}{3,}\S* \p{Lu}{3,}"),
 )
 OTHER_TOPIC = "prose"
+PARTS = ("source", "language", "topic")
 PASSES = 6
 KEPT_SHARE = 0.8  # of all tokens
 EVENNESS = 0.8  # power on the shares of the corpus: 1 keeps them, 0 makes them equal
@@ -36,6 +37,14 @@ def tempered(cells: DataFrame, column: str, power: float = EVENNESS) -> DataFram
     return cells.groupBy(column).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("weight"))
 
 
+def weights_of(cells: DataFrame, targets: dict[str, DataFrame] | None, power: float) -> dict[str, DataFrame]:
+    """The given target weights of every part, or tempered ones where none are given."""
+    given = targets or {}
+    if unknown := set(given) - set(PARTS):
+        raise ValueError(f"targets for {sorted(unknown)}, but only {', '.join(PARTS)} can have some")
+    return {part: given[part] if part in given else tempered(cells, part, power) for part in PARTS}
+
+
 def rake(cells: DataFrame, targets: dict[str, DataFrame], kept_share: float = KEPT_SHARE, passes: int = PASSES) -> DataFrame:
     """Add ``probability`` to ``cells`` (the columns of ``targets`` and ``tokens``).
 
@@ -65,8 +74,11 @@ def draw(key: Column, seed: int = SEED) -> Column:
 
 
 def mix(docs: DataFrame, key: str, text: str, source: str, language: str, kept_share: float = KEPT_SHARE,
-        power: float = EVENNESS) -> DataFrame:
-    """Add ``mixing`` to ``docs``: the sampling of each document, for shares of sources, languages and topics evened out by ``power``.
+        power: float = EVENNESS, targets: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Add ``mixing`` to ``docs``: the sampling of each document, for wanted shares of sources, languages and topics.
+
+    ``targets`` may have a table of weights, as for ``rake``, under ``source``, ``language`` and ``topic``, with a column
+    of that name; without one, the shares of the corpus are evened out by ``power``.
 
     It holds ``topic``, ``tokens`` (words of the text, 0 if null), ``probability`` and
     ``kept``. A column named ``mixing`` is replaced. Rows with a null key share one draw.
@@ -78,10 +90,33 @@ def mix(docs: DataFrame, key: str, text: str, source: str, language: str, kept_s
     parts = {"source": source, "language": language, "topic": "_topic"}
     cells = (marked.select(*[F.col(c).alias(part) for part, c in parts.items()], F.col("_tokens").alias("tokens"))
              .groupBy(*parts).agg(F.sum("tokens").alias("tokens")))
-    raked = rake(cells, {part: tempered(cells, part, power) for part in parts}, kept_share)
+    raked = rake(cells, weights_of(cells, targets, power), kept_share)
     raked = raked.select(*[F.col(part).alias(f"_raked_{part}") for part in parts], F.col("probability").alias("_probability"))
     same = reduce(Column.__and__, [marked[c].eqNullSafe(F.col(f"_raked_{part}")) for part, c in parts.items()])
     kept = draw(marked[key]) < F.col("_probability")
     return marked.join(raked, same).select(*[marked[c] for c in base.columns], F.struct(
         marked["_topic"].alias("topic"), marked["_tokens"].alias("tokens"), F.col("_probability").alias("probability"),
         kept.alias("kept")).alias("mixing"))
+
+
+def missed_targets(mixed: DataFrame, source: str, language: str, kept_share: float = KEPT_SHARE, power: float = EVENNESS,
+                   targets: dict[str, DataFrame] | None = None, tolerance: float = 0.01) -> DataFrame:
+    """Targets that the sampling in ``mixed``, made by ``mix`` with the same settings, falls short of by more than ``tolerance``.
+
+    Returns (``part``, ``value``, ``wanted``, ``expected``, ``available``), the last three in tokens.
+    """
+    cells = (mixed.select(F.col(source).alias("source"), F.col(language).alias("language"), F.col("mixing.topic").alias("topic"),
+                          F.col("mixing.tokens").alias("tokens"), (F.col("mixing.tokens") * F.col("mixing.probability")).alias("expected"))
+             .groupBy(*PARTS).agg(F.sum("tokens").alias("tokens"), F.sum("expected").alias("expected")))
+    total = cells.agg((F.sum("tokens") * kept_share).alias("total"))
+
+    def missed(part: str, weights: DataFrame) -> DataFrame:
+        have = cells.groupBy(F.col(part).alias("_value")).agg(F.sum("expected").alias("expected"), F.sum("tokens").alias("available"))
+        wanted = (weights.crossJoin(F.broadcast(weights.agg(F.sum("weight").alias("all")))).crossJoin(F.broadcast(total))
+                  .select(F.col(part).alias("value"), (F.col("weight") / F.col("all") * F.col("total")).alias("wanted")))
+        return (wanted.join(have, F.col("value").eqNullSafe(F.col("_value")), "left")
+                .select(F.lit(part).alias("part"), "value", "wanted", F.coalesce("expected", F.lit(0.0)).alias("expected"),
+                        F.coalesce("available", F.lit(0)).alias("available"))
+                .where(F.col("expected") < F.col("wanted") * (1 - tolerance)))
+
+    return reduce(DataFrame.unionByName, [missed(*x) for x in weights_of(cells, targets, power).items()])

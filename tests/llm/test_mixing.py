@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from orderlake.llm.mixing import KEPT_SHARE, mix, rake
+from orderlake.llm.mixing import KEPT_SHARE, missed_targets, mix, rake
 
 
 def test_raked_cells_meet_every_marginal(spark):
@@ -30,3 +30,19 @@ def test_sampling_follows_the_probabilities(spark):
     share = lambda s: sum(r.kept for r in out if r.source == s) / sum(r.source == s for r in out)
     assert share("big") < share("s0")
     assert mix(docs.limit(0), "doc_id", "text", "source", "lang").count() == 0
+
+
+def test_wanted_weights_are_met_or_reported(spark):
+    rows = [(i, "word " * 5, "a" if i % 2 else "b", "en") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+
+    def run(weights):
+        targets = {"source": spark.createDataFrame(weights, "source string, weight double")}
+        mixed = mix(docs, "doc_id", "text", "source", "lang", 0.4, targets=targets)
+        chance = {r.source: r.p for r in mixed.groupBy("source").agg(F.avg("mixing.probability").alias("p")).collect()}
+        missed = missed_targets(mixed, "source", "lang", 0.4, targets=targets).where("part = 'source'").collect()
+        return chance, {r.value: (round(r.wanted), r.available) for r in missed}
+
+    chance, missed = run([("a", 3.0), ("b", 1.0)])
+    assert abs(chance["a"] - 0.6) < 0.001 and abs(chance["b"] - 0.2) < 0.001 and not missed
+    assert run([("a", 1.0), ("c", 1.0)])[1]["c"] == (2000, 0)
