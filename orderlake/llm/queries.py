@@ -1,7 +1,7 @@
 """The operators of this package applied to a folder of corpus tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
-(doc_id, toxic) and ``embeddings`` (vec_id, embedding, label) as Parquet. Each function takes a session and
+(doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding, label) as Parquet. Each function takes a session and
 the folder and returns one row per document or vector. Tokenizer files lie in the folder
 named by the environment variable ``TOKENIZER_DIR``.
 """
@@ -9,12 +9,13 @@ named by the environment variable ``TOKENIZER_DIR``.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import mixing, pieces, repeats, secrets, simhash, token_counts, toxicity, vectors, winnowing
+from . import filter_audit, merkle, mixing, pieces, repeats, secrets, simhash, token_counts, toxicity, vectors, winnowing
 
 DOCUMENTS, LABELS, EMBEDDINGS = "documents", "labels", "embeddings"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -107,3 +108,24 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     groups = simhash.near_duplicates(read_table(spark, root, DOCUMENTS), "doc_id", "text", SHINGLE_WORDS, SIMHASH_BITS)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
                          F.col("component").alias("component_id"))
+
+
+def prove_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest of all documents, checked against a copy in which a fifth of the texts was tampered with (lower-cased)."""
+    docs = read_table(spark, root, DOCUMENTS)
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    altered = merkle.leaf_digest(*fields, F.translate("text", ascii_uppercase, ascii_lowercase))
+    leaves = docs.select("doc_id", "source", merkle.leaf_digest(*fields, F.col("text")).alias("leaf"), F.when(tampered, altered).alias("altered"))
+    proven = merkle.manifest(leaves, "doc_id", "source", "leaf", ("altered",))
+    folded = merkle.fold(F.coalesce("altered", "leaf"), F.col("path"))
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove per language in every order, and how many good and toxic documents they cost."""
+    failed = filter_audit.failures(read_table(spark, root, DOCUMENTS), "doc_id", "text", "lang")
+    labels = read_table(spark, root, LABELS).groupBy(F.col("doc_id").alias("key")).agg(
+        F.bool_or(F.col("quality") == 1).alias("good_lost"), F.bool_or(F.col("toxic") == 1).alias("toxic_lost"))
+    return filter_audit.audit(failed.join(labels, "key", "left"), "ABCDE", ("good_lost", "toxic_lost"))
