@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import filter_audit, merkle, mixing, pieces, repeats, secrets, simhash, token_counts, toxicity, vectors, winnowing
+from . import filter_audit, merkle, mixing, personal_data, pieces, repeats, secrets, simhash, token_counts, toxicity, vectors, winnowing
 
 DOCUMENTS, LABELS, EMBEDDINGS = "documents", "labels", "embeddings"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -86,12 +86,25 @@ def link_near_vectors(spark: SparkSession, root: str) -> DataFrame:
     return vectors.near_vectors(read_table(spark, root, EMBEDDINGS), "vec_id", "embedding", "label", LEAST_COSINE)
 
 
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts per kind of what has a usual form, and where all of it lies."""
+    docs = read_table(spark, root, DOCUMENTS).select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, "doc_id", "text")
+    known = F.filter("personal_data", lambda s: ~s["learned"])
+    return found.select("doc_id", *[F.size(F.filter(known, lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS],
+                        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans"))
+
+
+def listed(spans: Column) -> Column:
+    """Spans as text: ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in every document: counts per kind, and where they lie."""
     docs = read_table(spark, root, DOCUMENTS).select("doc_id", "text")
     found = secrets.find_secrets(docs, "doc_id", "text").select("doc_id", "secrets")
     of = lambda kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
-    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", *[F.size(of([k])).cast("long").alias(f"n_{k}") for k in BASE_SECRETS],
                         F.sha2(listed(of(BASE_SECRETS)), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
