@@ -15,7 +15,7 @@ from ..functions.cleaning import (clean_text, normalized_boolean, parse_iso_date
 from ..operators.duplicates import expand_groups, flag_duplicate_keys, repeat_groups
 from ..operators.gates import require_columns
 from ..operators.joins import broadcast_bounded
-from ..operators.quality import FLAGS_COLUMN, REASONS_COLUMN, STATUS_COLUMN, accepted, apply_rules
+from ..operators.quality import FLAGS_COLUMN, REASONS_COLUMN, STATUS_COLUMN, Rule, accepted, apply_rules
 
 # A calendar holds one row per day; this bounds any table keyed by date_key.
 CALENDAR_ROW_BOUND = 400_000
@@ -187,6 +187,21 @@ def silver_order_item_options(raw: DataFrame, silver_items: DataFrame) -> DataFr
     return validate_option_groups(groups, silver_items)
 
 
+def option_value_rules() -> list[Rule]:
+    """The rules on an option's own values; those on its parent line need the Silver lines."""
+    c = F.col
+    return [
+        ("MISSING_ORDER_ID", c("order_id").isNull()),
+        ("MISSING_LINEITEM_ID", c("lineitem_id").isNull()),
+        ("MISSING_OPTION_GROUP_NAME", c("option_group_name").isNull()),
+        ("MISSING_OPTION_NAME", c("option_name").isNull()),
+        ("MISSING_OR_INVALID_OPTION_PRICE", c("option_price").isNull()),
+        ("NEGATIVE_OPTION_PRICE", c("option_price") < 0),
+        ("MISSING_OR_INVALID_OPTION_QUANTITY", c("option_quantity").isNull()),
+        ("NON_POSITIVE_OPTION_QUANTITY", c("option_quantity").isNotNull() & (c("option_quantity") <= 0)),
+    ]
+
+
 def validate_option_groups(groups: DataFrame, silver_items: DataFrame) -> DataFrame:
     """Rules over option repeat groups (six typed columns and ``_source_repeat_group_size``).
 
@@ -197,14 +212,7 @@ def validate_option_groups(groups: DataFrame, silver_items: DataFrame) -> DataFr
     joined = option_parent_match(numbered, silver_items)
     c = F.col
     reasons = [
-        ("MISSING_ORDER_ID", c("order_id").isNull()),
-        ("MISSING_LINEITEM_ID", c("lineitem_id").isNull()),
-        ("MISSING_OPTION_GROUP_NAME", c("option_group_name").isNull()),
-        ("MISSING_OPTION_NAME", c("option_name").isNull()),
-        ("MISSING_OR_INVALID_OPTION_PRICE", c("option_price").isNull()),
-        ("NEGATIVE_OPTION_PRICE", c("option_price") < 0),
-        ("MISSING_OR_INVALID_OPTION_QUANTITY", c("option_quantity").isNull()),
-        ("NON_POSITIVE_OPTION_QUANTITY", c("option_quantity").isNotNull() & (c("option_quantity") <= 0)),
+        *option_value_rules(),
         ("ORPHAN_ORDER_ID", c("order_id").isNotNull() & ~c("_parent_order")),
         ("ORPHAN_ORDER_LINEITEM", c("order_id").isNotNull() & c("lineitem_id").isNotNull()
          & ~c("_parent_pair")),
