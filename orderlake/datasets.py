@@ -506,6 +506,13 @@ def gold_published_totals(spark: SparkSession, root: str) -> DataFrame:
     return jobs.gold_published_totals(spark, lake)
 
 
+@dataset
+def gold_run_manifest(spark: SparkSession, root: str) -> DataFrame:
+    lake = new_run_folder(spark, "lake")
+    jobs.daily_order_run(read_sources(spark, root), lake, RunContext())
+    return jobs.gold_run_manifest(spark, lake)
+
+
 BRONZE_SNAPSHOT_INGEST_SQL = """
 SELECT 'dbo.order_items' AS source_table, count(*) AS row_count FROM order_items
 UNION ALL SELECT 'dbo.order_item_options', count(*) FROM order_item_options
@@ -514,6 +521,7 @@ UNION ALL SELECT 'dbo.date_dim', count(*) FROM date_dim
 
 
 GOLD_RECONCILIATION_CHECKS_SQL = _sql(gold.RECONCILIATION_CHECKS_SQL)
+GOLD_RUN_MANIFEST_SQL = _sql(jobs.GOLD_RUN_MANIFEST_SQL)
 GOLD_PUBLISHED_TOTALS_SQL = _sql(gold.PUBLISHED_TOTALS_SQL)
 READ_LANDED_CSV_SQL = landing.READ_LANDED_CSV_SQL
 SOURCE_INVENTORY_SQL = landing.SOURCE_INVENTORY_SQL

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ..context import RunContext
 from ..operators.gates import GateError, fail_on_rows, require_rows
 from ..operators.quality import ACCEPTED, STATUS_COLUMN
-from ..sources.manifests import write_manifest
-from ..sources.snapshots import read_layer, read_snapshot, write_snapshot, write_validated
+from ..sources.manifests import read_manifests, write_manifest
+from ..sources.snapshots import Publication, read_layer, read_snapshot, write_snapshot, write_validated
 from ..sources.tables import DATE_DIM, ORDER_ITEM_OPTIONS, ORDER_ITEMS, SOURCE_TABLES
 from . import customers, gold, silver
 
@@ -123,7 +123,7 @@ def silver_order_item_options_job(spark: SparkSession, root: str, ctx: RunContex
 
 def _gold_revenue_totals(tables: dict[str, DataFrame]) -> dict[str, str]:
     """Exact revenue totals of the Gold tables, as text."""
-    revenue = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("decimal(30,2)").cast("string")
+    revenue = lambda column: F.coalesce(F.sum(column).cast("decimal(30,2)").cast("string"), F.lit("0"))
     identified = F.when(F.col("user_id").isNotNull(), F.col("order_revenue"))
     totals = {
         "fact_order_line": {name: revenue(name) for name in ("item_revenue", "option_revenue", "line_revenue")},
@@ -140,10 +140,10 @@ def _gold_revenue_totals(tables: dict[str, DataFrame]) -> dict[str, str]:
 def gold_business_metrics_job(spark: SparkSession, root: str, ctx: RunContext) -> DataFrame:
     """Build, gate, reconcile and publish the five Gold tables for ``ctx.load_date``.
 
-    The Gold tables are first written to a staging folder of this run, and
-    the header gate and the seven reconciliation checks run on the stored
-    copies; only when all pass are they published under ``gold/`` for the
-    date. They can then be queried as the views ``gold_<table>``, and the manifest is written last.
+    Each table is written once, to folders of this run. The header gate and the seven reconciliation checks run on the stored
+    tables, and only when all pass does one commit make the five tables visible under ``gold/`` for the
+    date. Until then readers find the complete earlier result. They can be queried as the views ``gold_<table>``, and the
+    manifest is written last.
     """
     items = read_snapshot(spark, root, "silver", ORDER_ITEMS, ctx.load_date)
     options = read_snapshot(spark, root, "silver", ORDER_ITEM_OPTIONS, ctx.load_date)
@@ -153,33 +153,30 @@ def gold_business_metrics_job(spark: SparkSession, root: str, ctx: RunContext) -
     items, options, dates = (items.withColumn(STATUS_COLUMN, status), options.withColumn(STATUS_COLUMN, status),
                              dates.withColumn(STATUS_COLUMN, status))
     fail_on_rows(gold.order_header_conflicts(items), "order header conflicts stop the Gold build")
-    stage_root = f"{root.rstrip('/')}/_staging/gold/run_id={ctx.run_id}"
+    lineage = {"_gold_run_id": ctx.run_id, "_gold_processed_at_utc": ctx.processed_at_utc}
+    publication = Publication(spark, root, "gold", ctx.load_date)
+    counts = {}
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        counts[name] = publication.write(name, stamp_lineage(df, lineage))
+        return publication.read(name).drop(*lineage)
+
     summary = gold.option_summary(options)
-    lines = gold.fact_order_line(items, summary, dates)
-    write_snapshot(lines, stage_root, "gold", "fact_order_line", ctx.load_date)
-    lines = read_snapshot(spark, stage_root, "gold", "fact_order_line", ctx.load_date)
-    orders = gold.fact_order(lines, headers_checked=True)
-    write_snapshot(orders, stage_root, "gold", "fact_order", ctx.load_date)
-    orders = read_snapshot(spark, stage_root, "gold", "fact_order", ctx.load_date)
+    lines = stored("fact_order_line", gold.fact_order_line(items, summary, dates))
+    orders = stored("fact_order", gold.fact_order(lines, headers_checked=True))
     adate = customers.analysis_date(orders).first()["analysis_date"]
     if adate is None:
         raise GateError("gold fact_order has no order_date; no analysis date")
-    measures = customers.customer_measures(orders, ctx)
-    built = {"customer_daily_clv": customers.customer_daily_clv(orders),
-             "customer_profile": customers.customer_profile(measures),
-             "daily_sales": gold.daily_sales(lines)}
-    for name, df in built.items():
-        write_snapshot(df, stage_root, "gold", name, ctx.load_date)
-    staged = {name: read_snapshot(spark, stage_root, "gold", name, ctx.load_date) for name in GOLD_TABLES}
+    staged = {"fact_order_line": lines, "fact_order": orders,
+              "customer_daily_clv": stored("customer_daily_clv", customers.customer_daily_clv(orders)),
+              "customer_profile": stored("customer_profile", customers.customer_profile(customers.customer_measures(orders, ctx))),
+              "daily_sales": stored("daily_sales", gold.daily_sales(lines))}
     checks = gold.reconciliation_checks(items, options, summary, staged["fact_order_line"], staged["fact_order"],
                                         staged["customer_profile"], staged["daily_sales"]).collect()
     failed = [c["check_name"] for c in checks if not c["passed"]]
     if failed:
         raise GateError(f"gold reconciliation failed: {', '.join(failed)}")
-    counts = {}
-    for name in GOLD_TABLES:
-        stamped = stamp_lineage(staged[name], {"_gold_run_id": ctx.run_id, "_gold_processed_at_utc": ctx.processed_at_utc})
-        counts[name] = write_snapshot(stamped, root, "gold", name, ctx.load_date)
+    publication.commit()
     register_gold_views(spark, root)
     identified = staged["fact_order"].filter(F.col("user_id").isNotNull()).count()
     write_manifest(spark, root, "gold", ctx.load_date, ctx.run_id, "gold_business_metrics_summary", {
@@ -207,6 +204,22 @@ def gold_business_metrics_job(spark: SparkSession, root: str, ctx: RunContext) -
         "spend_period_days", "churn_threshold_days")
 
 
+GOLD_MANIFEST = """status string, analysis_date string, order_header_inconsistency_count string, identified_order_count string,
+    parameters map<string,string>, silver_input_counts map<string,string>, output_counts map<string,string>,
+    revenue_totals map<string,string>, reconciliation map<string,string>"""
+
+
+def gold_run_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """What the newest control document of a Gold run records, one row (``section``, ``name``, ``value``) per entry."""
+    stored = read_manifests(spark, root).where(F.col("object_key").startswith("control/gold/"))
+    newest = stored.agg(F.max_by("body", F.struct("last_modified", "object_key")).alias("body"))
+    document = newest.select(F.from_json("body", GOLD_MANIFEST).alias("d")).select("d.*")
+    maps = [c for c, kind in document.dtypes if kind.startswith("map")]
+    run = F.create_map(*[x for c in document.columns if c not in maps for x in (F.lit(c), F.col(c))])
+    sections = F.create_map(F.lit("run"), run, *[x for c in maps for x in (F.lit(c), F.col(c))])
+    return document.select(F.explode(sections).alias("section", "entries")).select("section", F.explode("entries").alias("name", "value"))
+
+
 def daily_order_run(sources: dict[str, DataFrame], root: str, ctx: RunContext) -> DataFrame:
     """Bronze, the three Silver jobs and Gold for one load date, serially, with one context."""
     spark = next(iter(sources.values())).sparkSession
@@ -301,3 +314,26 @@ SELECT CAST(current_date AS DATE) AS load_date, (SELECT max(order_date) FROM gol
        CAST(0 AS BIGINT) AS order_header_inconsistency_count, 365 AS rfm_lookback_days, 90 AS spend_period_days,
        45 AS churn_threshold_days
 """
+
+_IDENTIFIED_REVENUE = "SELECT sum(order_revenue) FROM gold_fact_order WHERE user_id IS NOT NULL"
+_MANIFEST_COUNTS = {
+    "silver_input_counts": {t: f"silver_{t} WHERE _quality_status = 'ACCEPTED'" for t in SOURCE_TABLES},
+    "output_counts": {"fact_order_line": "gold_fact_order_line", "fact_order": "gold_fact_order",
+                      "customer_daily_clv": "gold_customer_daily_clv", "customer_profile": "customer_measures", "daily_sales": "gold_daily_sales"}}
+_MANIFEST_REVENUES = {
+    "item_revenue": "SELECT sum(item_revenue) FROM gold_fact_order_line", "option_revenue": "SELECT sum(option_revenue) FROM gold_fact_order_line",
+    "line_revenue": "SELECT sum(line_revenue) FROM gold_fact_order_line", "order_revenue": "SELECT sum(order_revenue) FROM gold_fact_order",
+    "identified_order_revenue": _IDENTIFIED_REVENUE, "customer_lifetime_revenue": _IDENTIFIED_REVENUE,
+    "daily_sales_revenue": "SELECT sum(total_revenue) FROM gold_daily_sales"}
+
+GOLD_RUN_MANIFEST_SQL = " UNION ALL ".join([
+    "SELECT 'run' AS section, 'status' AS name, 'SUCCEEDED' AS value",
+    "SELECT 'run', 'analysis_date', (SELECT CAST(max(order_date) AS VARCHAR) FROM gold_fact_order)",
+    "SELECT 'run', 'order_header_inconsistency_count', '0'",
+    "SELECT 'run', 'identified_order_count', (SELECT CAST(count(user_id) AS VARCHAR) FROM gold_fact_order)",
+    "SELECT 'parameters', unnest(['rfm_lookback_days', 'spend_period_days', 'churn_threshold_days']), unnest(['365', '90', '45'])",
+    *[f"SELECT '{section}', '{name}', (SELECT CAST(count(*) AS VARCHAR) FROM {source})"
+      for section, counts in _MANIFEST_COUNTS.items() for name, source in counts.items()],
+    *[f"SELECT 'revenue_totals', '{name}', coalesce(CAST(CAST(({total}) AS DECIMAL(30,2)) AS VARCHAR), '0')"
+      for name, total in _MANIFEST_REVENUES.items()],
+    f"SELECT 'reconciliation', unnest({gold.RECONCILIATION_CHECKS[1:]}), 'true'"])
