@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .context import RunContext
 from .functions.sqltext import with_views
-from .plans import audit, customers, gold, jobs, landing, profiling, reports, silver
+from .plans import audit, baskets, customer_history, customers, gold, incremental, jobs, landing, profiling, reports, silver
 from .plans.workload import OrderWorkload
 from .session import apply_session_defaults, new_run_folder
-from .sources.tables import (DATE_DIM, LANDED_FILES, ORDER_ITEM_OPTIONS, ORDER_ITEMS, RUN_MANIFESTS, read_sources,
-                             read_table)
+from .sources.snapshots import read_snapshot
+from .sources.tables import (DATE_DIM, LANDED_FILES, ORDER_ITEM_OPTIONS, ORDER_ITEMS, RUN_MANIFESTS, read_late,
+                             read_sources, read_table)
 
 
 def dataset(fn):
@@ -203,6 +204,21 @@ CHURN_AND_SEGMENTS_SQL = _select("customer_profile", ["user_id", "churn_status",
                                                       "churn_threshold_days"])
 
 
+@dataset
+def customer_snapshot_backfill(spark: SparkSession, root: str) -> DataFrame:
+    w = workload(spark, root, ORDERS)
+    return customer_history.store_history(customer_history.customer_history(w.fact_order, w.ctx), new_run_folder(spark, "customer-history"))
+
+
+@dataset
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customer_history.cohort_retention(workload(spark, root, ORDERS).fact_order)
+
+
+CUSTOMER_SNAPSHOT_BACKFILL_SQL = _sql(customer_history.CUSTOMER_HISTORY_SQL)
+CUSTOMER_COHORT_RETENTION_SQL = _sql(f"SELECT * FROM ({customer_history.COHORT_RETENTION_SQL})")
+
+
 # Reports and dashboard datasets
 
 @dataset
@@ -513,6 +529,31 @@ def gold_run_manifest(spark: SparkSession, root: str) -> DataFrame:
     return jobs.gold_run_manifest(spark, lake)
 
 
+# Two daily loads: the source tables, and these with the late arrivals added.
+EARLIER_DATE, LATER_DATE = "2024-02-21", "2024-02-22"
+
+
+def _two_loads(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
+    """A lake that holds both loads, and the summary of the run that brought the later one up to date."""
+    lake = new_run_folder(spark, "lake")
+    jobs.daily_order_run(read_sources(spark, root), lake, RunContext(load_date=EARLIER_DATE))
+    return lake, incremental.gold_incremental_job(spark, lake, read_late(spark, root), EARLIER_DATE, RunContext(load_date=LATER_DATE))
+
+
+@dataset
+def gold_incremental_run(spark: SparkSession, root: str) -> DataFrame:
+    return _two_loads(spark, root)[1]
+
+
+@dataset
+def sales_restatement(spark: SparkSession, root: str) -> DataFrame:
+    lake, _ = _two_loads(spark, root)
+    return incremental.sales_restatement(*(read_snapshot(spark, lake, "gold", "daily_sales", d) for d in (EARLIER_DATE, LATER_DATE)))
+
+
+GOLD_INCREMENTAL_RUN_SQL = incremental.incremental_run_sql(_CORE_VIEWS)
+SALES_RESTATEMENT_SQL = incremental.restatement_sql(_CORE_VIEWS)
+
 BRONZE_SNAPSHOT_INGEST_SQL = """
 SELECT 'dbo.order_items' AS source_table, count(*) AS row_count FROM order_items
 UNION ALL SELECT 'dbo.order_item_options', count(*) FROM order_item_options
@@ -531,6 +572,11 @@ PREPARE_ORDER_ITEMS_LOAD_SQL = landing.PREPARE_ORDER_ITEMS_LOAD_SQL
 
 # Added reports
 
+@dataset
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.items_bought_together(workload(spark, root, LINES).fact_order_line)
+
+
 @dataset
 def item_performance(spark: SparkSession, root: str) -> DataFrame:
     return reports.item_performance(workload(spark, root, LINES).fact_order_line)
@@ -541,6 +587,7 @@ def daypart_sales(spark: SparkSession, root: str) -> DataFrame:
     return reports.daypart_sales(workload(spark, root, LINES).fact_order)
 
 
+ITEMS_BOUGHT_TOGETHER_SQL = _sql(f"SELECT * FROM ({baskets.ITEMS_BOUGHT_TOGETHER_SQL})")
 ITEM_PERFORMANCE_SQL = _sql(reports.ITEM_PERFORMANCE_SQL)
 DAYPART_SALES_SQL = _sql(reports.DAYPART_SALES_SQL)
 DAILY_ORDER_RUN_SQL = _sql(jobs.DAILY_ORDER_RUN_SQL)

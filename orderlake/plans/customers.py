@@ -8,7 +8,7 @@ global ranks computed range by range (see :mod:`orderlake.operators.ranking`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..context import RunContext
@@ -142,7 +142,11 @@ def ranked_customers(measures: DataFrame, scores: bool = True, tiers: bool = Tru
     for name, keys in orders:
         narrow = global_rank(narrow, keys, name, ranges=ranges, total=total, splits=splits[name])
     out = base.join(narrow.select("user_id", *[name for name, _ in orders]), on="user_id", how="inner")
-    n = F.lit(total)
+    return with_scores(out, F.lit(total), scores, tiers)
+
+
+def with_scores(ranked: DataFrame, n: Column, scores: bool = True, tiers: bool = True) -> DataFrame:
+    """Replace each customer's ranks among ``n`` by RFM scores and the value tier."""
     columns = {}
     if scores:
         columns.update({
@@ -152,11 +156,11 @@ def ranked_customers(measures: DataFrame, scores: bool = True, tiers: bool = Tru
         })
     if tiers:
         columns["clv_quintile"] = ntile_of(F.col("_value_rank"), n)
-    out = out.withColumns(columns)
+    out = ranked.withColumns(columns)
     if tiers:
         out = out.withColumn("clv_tier", F.when(F.col("clv_quintile") == 5, F.lit("HIGH"))
                              .when(F.col("clv_quintile") == 1, F.lit("LOW")).otherwise(F.lit("MEDIUM")))
-    return out.drop(*[name for name, _ in orders])
+    return out.drop("_recency_rank", "_frequency_rank", "_monetary_rank", "_value_rank")
 
 
 def with_churn_and_segment(ranked: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ DATE_DIM = "date_dim"
 RUN_MANIFESTS = "run_manifests"
 LANDED_FILES = "landed_files"
 
+# Tables whose late arrivals lie in a table of their own, with the same columns.
+LATE_TABLES = {ORDER_ITEMS: "late_order_items", ORDER_ITEM_OPTIONS: "late_order_item_options"}
+
 SOURCE_TABLES = (ORDER_ITEMS, ORDER_ITEM_OPTIONS, DATE_DIM)
 
 # Columns of each source table as documented by the source system, with the
@@ -50,3 +53,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The three raw source tables, all columns text as extracted."""
     return {name: read_table(spark, root, name) for name in SOURCE_TABLES}
+
+
+def read_late(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Order lines and options that arrived after the source tables."""
+    return {name: read_table(spark, root, late) for name, late in LATE_TABLES.items()}
