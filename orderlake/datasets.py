@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .context import RunContext
 from .functions.sqltext import with_views
-from .plans import audit, baskets, customer_history, customers, gold, incremental, jobs, landing, profiling, reports, silver
+from .plans import audit, baskets, customer_history, customers, gold, incremental, jobs, landing, profiling, reports, silver, table_load
 from .plans.workload import OrderWorkload
 from .session import apply_session_defaults, new_run_folder
 from .sources.snapshots import read_snapshot
-from .sources.tables import (DATE_DIM, LANDED_FILES, ORDER_ITEM_OPTIONS, ORDER_ITEMS, RUN_MANIFESTS, read_late,
+from .sources.tables import (DATE_DIM, LANDED_EXPORTS, LANDED_FILES, ORDER_ITEM_OPTIONS, ORDER_ITEMS, RUN_MANIFESTS, read_late,
                              read_sources, read_table)
 
 
@@ -459,6 +459,16 @@ def prepare_order_items_load(spark: SparkSession, root: str) -> DataFrame:
     return landing.prepare_order_items(read_table(spark, root, LANDED_FILES))[1]
 
 
+@dataset
+def load_preparation_run(spark: SparkSession, root: str) -> DataFrame:
+    return landing.load_preparation_run(read_table(spark, root, LANDED_FILES), new_run_folder(spark, "load-files"))
+
+
+@dataset
+def source_table_load(spark: SparkSession, root: str) -> DataFrame:
+    return table_load.load_source_table(read_table(spark, root, LANDED_EXPORTS), new_run_folder(spark, "source-table"))
+
+
 @dataset
 def workflow_run_audit(spark: SparkSession, root: str) -> DataFrame:
     return audit.workflow_run_audit(read_table(spark, root, RUN_MANIFESTS))
@@ -522,6 +532,13 @@ def gold_published_totals(spark: SparkSession, root: str) -> DataFrame:
     return jobs.gold_published_totals(spark, lake)
 
 
+@dataset
+def business_report_run(spark: SparkSession, root: str) -> DataFrame:
+    lake = new_run_folder(spark, "lake")
+    jobs.daily_order_run(read_sources(spark, root), lake, RunContext())
+    return jobs.business_report_run(spark, lake, new_run_folder(spark, "reports"))
+
+
 @dataset
 def gold_run_manifest(spark: SparkSession, root: str) -> DataFrame:
     lake = new_run_folder(spark, "lake")
@@ -562,6 +579,14 @@ UNION ALL SELECT 'dbo.date_dim', count(*) FROM date_dim
 
 
 GOLD_RECONCILIATION_CHECKS_SQL = _sql(gold.RECONCILIATION_CHECKS_SQL)
+BUSINESS_REPORT_RUN_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS query_name, 'SUCCEEDED' AS status, (SELECT count(*) FROM ({sql})) AS row_count, '{name}.csv' AS result_file"
+    for name, sql in (
+        ("02_clv_tier_summary", CLV_TIER_SUMMARY_SQL), ("03_top_customers_by_clv", TOP_CUSTOMERS_SQL),
+        ("04_customer_clv_evolution", TOP_CUSTOMER_CLV_EVOLUTION_SQL), ("05_rfm_segments_and_churn", RFM_SEGMENT_SUMMARY_SQL),
+        ("06_monthly_sales_trends", MONTHLY_SALES_SQL), ("07_loyalty_performance", LOYALTY_PERFORMANCE_SQL),
+        ("08_location_performance", LOCATION_PERFORMANCE_SQL), ("09_discount_data_availability", DISCOUNT_DATA_AVAILABILITY_SQL)))
+LOAD_PREPARATION_RUN_SQL = landing.LOAD_PREPARATION_RUN_SQL
 GOLD_RUN_MANIFEST_SQL = _sql(jobs.GOLD_RUN_MANIFEST_SQL)
 GOLD_PUBLISHED_TOTALS_SQL = _sql(gold.PUBLISHED_TOTALS_SQL)
 READ_LANDED_CSV_SQL = landing.READ_LANDED_CSV_SQL

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 ISO_UTC_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?Z?$"
 # Whole numbers: optional sign, then digits only ('2.0' is not a whole number).
 WHOLE_NUMBER_PATTERN = r"^[+-]?\d+$"
+# Numbers with an optional fraction and exponent ('2d' or '0x1p3' are none).
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # Calendar keys: yyyy-MM-dd.
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 # Unicode white space: ASCII controls that count as space, NEL and every separator (Z*).
@@ -78,5 +80,6 @@ def parse_whole_number(column: str | Column) -> Column:
 
 def parse_lenient_number(column: str | Column) -> Column:
     """Any text of a finite number (``2.0`` is 2) as a double; otherwise null."""
-    value = F.trim(_c(column).cast("string")).try_cast("double")
+    text = F.trim(_c(column).cast("string"))
+    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     return F.when(F.abs(value) < float("inf"), value)

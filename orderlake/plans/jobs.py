@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from ..context import RunContext
 from ..operators.gates import GateError, fail_on_rows, require_rows
 from ..operators.quality import ACCEPTED, STATUS_COLUMN
+from ..sources.files import write_named_csv
 from ..sources.manifests import read_manifests, write_manifest
-from ..sources.snapshots import Publication, read_layer, read_snapshot, write_snapshot, write_validated
+from ..sources.snapshots import Publication, published_versions, read_layer, read_snapshot, write_snapshot, write_validated
 from ..sources.tables import DATE_DIM, ORDER_ITEM_OPTIONS, ORDER_ITEMS, SOURCE_TABLES
-from . import customers, gold, silver
+from . import customers, gold, reports, silver
 
 SOURCE_SYSTEM = "rds_sqlserver"
 SOURCE_SCHEMA = "dbo"
@@ -220,6 +221,29 @@ def gold_run_manifest(spark: SparkSession, root: str) -> DataFrame:
     return document.select(F.explode(sections).alias("section", "entries")).select("section", F.explode("entries").alias("name", "value"))
 
 
+def business_report_run(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Write the eight business reports on the newest published Gold tables as CSV files in ``folder``, and a summary of the run.
+
+    The first report that fails stops the run. Running again replaces the files.
+    """
+    newest = max(published_versions(spark, root, "gold"))
+    orders, profile, history = (read_snapshot(spark, root, "gold", t, newest) for t in ("fact_order", "customer_profile", "customer_daily_clv"))
+    found = {
+        "02_clv_tier_summary": reports.clv_tier_summary(profile),
+        "03_top_customers_by_clv": reports.top_customers(profile),
+        "04_customer_clv_evolution": reports.top_customer_clv_evolution(profile, history),
+        "05_rfm_segments_and_churn": reports.rfm_segment_summary(profile),
+        "06_monthly_sales_trends": reports.monthly_sales(orders),
+        "07_loyalty_performance": reports.loyalty_performance(orders),
+        "08_location_performance": reports.location_performance(orders),
+        "09_discount_data_availability": reports.discount_data_availability(orders),
+    }
+    rows = [(name, SUCCEEDED, write_named_csv(report, folder, f"{name}.csv"), f"{name}.csv") for name, report in found.items()]
+    summary = spark.createDataFrame(rows, "query_name string, status string, row_count bigint, result_file string")
+    write_named_csv(summary, folder, "run_summary.csv")
+    return summary
+
+
 def daily_order_run(sources: dict[str, DataFrame], root: str, ctx: RunContext) -> DataFrame:
     """Bronze, the three Silver jobs and Gold for one load date, serially, with one context."""
     spark = next(iter(sources.values())).sparkSession

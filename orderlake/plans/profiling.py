@@ -240,13 +240,12 @@ def date_range_summary(items: DataFrame, dates: DataFrame) -> DataFrame:
 
 def date_coverage_by_year(items: DataFrame, dates: DataFrame) -> DataFrame:
     """Lines per order year whose date is a valid calendar date (before validation)."""
-    calendar = F.broadcast(calendar_dates(dates).filter(F.col("date_key").isNotNull()).distinct()
-                           .withColumn("_hit", F.lit(True)))
-    lines = order_dates(items)
+    calendar = calendar_dates(dates).filter(F.col("date_key").isNotNull()).distinct().withColumn("_hit", F.lit(True))
+    lines = order_dates(items).groupBy("order_date").agg(F.count("*").alias("_rows"))  # few dates remain to be joined
     joined = lines.join(calendar, lines["order_date"] == calendar["date_key"], "left")
     return joined.groupBy(F.year("order_date").alias("order_year")).agg(
-        F.count(F.lit(1)).alias("order_item_rows"),
-        F.count_if(F.col("_hit").isNotNull()).alias("matched_date_rows"),
+        F.sum("_rows").alias("order_item_rows"),
+        F.sum(F.when(F.col("_hit"), F.col("_rows")).otherwise(0)).alias("matched_date_rows"),
     ).select("order_year", "order_item_rows", "matched_date_rows",
              (F.col("order_item_rows") - F.col("matched_date_rows")).alias("unmatched_date_rows"),
              percent(F.col("matched_date_rows"), F.col("order_item_rows"), places=4).alias("match_rate_percent")
@@ -332,21 +331,19 @@ def top_price_examples(comparison: DataFrame, k: int = 20) -> DataFrame:
                              "implied_unit_to_quantity_one_ratio", "implied_unit_within_10_percent"))
 
 
-# Meanings of the revenue logic metrics, in output order.
+# The revenue logic metrics in output order, each with how it is computed.
 REVENUE_LOGIC_MEANINGS = [
-    ("order_item_rows", "All order line rows examined."),
-    ("rows_with_quantity_greater_than_one", "Lines whose quantity allows a price-versus-quantity comparison."),
-    ("rows_with_non_positive_quantity", "Lines whose quantity cannot be a normal purchase."),
+    ("order_item_rows", "count(order_items)"),
+    ("rows_with_quantity_greater_than_one", "count(order_items) with item_quantity > 1"),
+    ("rows_with_non_positive_quantity", "count(order_items) with item_quantity <= 0"),
     ("qualified_item_quantity_comparison_groups",
-     "Item and quantity groups with at least 20 quantity-one rows, 5 rows and a positive base price."),
-    ("groups_with_consistent_implied_unit_amount",
-     "Qualified groups whose price per unit is within 10% of the quantity-one median."),
-    ("extended_line_amount_pattern_support_percent",
-     "Share of qualified groups consistent with a price that already covers the quantity."),
-    ("negative_option_price_rows", "Option rows that could carry a discount."),
-    ("distinct_option_quantity_values", "Different option quantities supplied."),
-    ("minimum_option_quantity", "Smallest option quantity supplied."),
-    ("maximum_option_quantity", "Largest option quantity supplied."),
+     "count(price_quantity_comparison) with quantity_one_rows >= 20, rows >= 5, quantity_one_median_price > 0; below: qualified"),
+    ("groups_with_consistent_implied_unit_amount", "count(qualified) with implied_unit_to_quantity_one_ratio in [0.9, 1.1]; below: consistent"),
+    ("extended_line_amount_pattern_support_percent", "100 * consistent / qualified; near 100, item_price must not be multiplied again"),
+    ("negative_option_price_rows", "count(order_item_options) with option_price < 0"),
+    ("distinct_option_quantity_values", "count(distinct option_quantity)"),
+    ("minimum_option_quantity", "min(option_quantity)"),
+    ("maximum_option_quantity", "max(option_quantity)"),
 ]
 
 

@@ -17,8 +17,9 @@ from ..operators.gates import require_columns
 from ..operators.joins import broadcast_bounded
 from ..operators.quality import FLAGS_COLUMN, REASONS_COLUMN, STATUS_COLUMN, Rule, accepted, apply_rules
 
-# A calendar holds one row per day; this bounds any table keyed by date_key.
-CALENDAR_ROW_BOUND = 400_000
+# Days with a four-digit year: the most rows that a table keyed by date_key can hold. That is too many to
+# broadcast unseen, so the planner decides from the calendar's measured size.
+CALENDAR_ROW_BOUND = 3_652_425
 
 DATE_DIM_COLUMNS = ["date_key", "year", "month", "week", "day_of_week", "is_weekend", "is_holiday",
                     "holiday_name"]
@@ -101,8 +102,7 @@ def silver_order_items(raw: DataFrame, silver_dates: DataFrame) -> DataFrame:
     """Validate order lines (14 reasons, 4 flags) and match their date to the calendar.
 
     ``silver_dates`` is the output of :func:`silver_date_dim`; only its
-    accepted dates count as covered. The calendar is broadcast (its size is
-    bounded by the days it covers); duplicate line ids are found with a
+    accepted dates count as covered. Duplicate line ids are found with a
     partial aggregate, not a window over all rows of a key.
     """
     require_columns(raw, ORDER_ITEM_COLUMNS, "order_items")

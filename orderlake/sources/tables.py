@@ -11,6 +11,7 @@ ORDER_ITEM_OPTIONS = "order_item_options"
 DATE_DIM = "date_dim"
 RUN_MANIFESTS = "run_manifests"
 LANDED_FILES = "landed_files"
+LANDED_EXPORTS = "landed_exports"
 
 # Tables whose late arrivals lie in a table of their own, with the same columns.
 LATE_TABLES = {ORDER_ITEMS: "late_order_items", ORDER_ITEM_OPTIONS: "late_order_item_options"}
