@@ -149,7 +149,8 @@ GOLD_CUSTOMER_PROFILE_SQL = _select("customer_profile", customers.PROFILE_COLUMN
 
 @dataset
 def analysis_date(spark: SparkSession, root: str) -> DataFrame:
-    return workload(spark, root, LINES).analysis_date
+    # Every accepted line belongs to an order of the same date, so no order needs to be built.
+    return customers.analysis_date(workload(spark, root).accepted_items.withColumnRenamed("_order_date", "order_date"))
 
 
 @dataset

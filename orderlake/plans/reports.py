@@ -16,6 +16,7 @@ from ..functions.arithmetic import double_ratio, exact_mean, percent, round_half
 from ..functions.labels import segment_label, short_label
 from ..operators.joins import attach_one_row
 from ..operators.ranking import SortKey, global_rank
+from ..sources.staging import stage
 
 TOTAL = "decimal(30,2)"
 
@@ -210,7 +211,11 @@ def loyalty_performance(orders: DataFrame) -> DataFrame:
 
 
 def dense_rank_desc(df: DataFrame, value: str, rank_column: str) -> DataFrame:
-    """Dense rank by ``value`` descending: the rank of the value among the distinct values."""
+    """Dense rank by ``value`` descending: the rank of the value among the distinct values.
+
+    ``df`` is stored first, as counting, sampling and ranking all read it.
+    """
+    df = stage(df, name="ranked")
     distinct_values = df.select(value).distinct()
     ranked = global_rank(distinct_values, [SortKey(value, ascending=False)], rank_column)
     return df.join(ranked, on=value, how="inner")

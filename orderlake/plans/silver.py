@@ -15,7 +15,7 @@ from ..functions.cleaning import (clean_text, normalized_boolean, parse_iso_date
 from ..operators.duplicates import expand_groups, flag_duplicate_keys, repeat_groups
 from ..operators.gates import require_columns
 from ..operators.joins import broadcast_bounded
-from ..operators.quality import FLAGS_COLUMN, REASONS_COLUMN, STATUS_COLUMN, Rule, accepted, apply_rules
+from ..operators.quality import FLAGS_COLUMN, REASONS_COLUMN, STATUS_COLUMN, Rule, accepted, apply_rules, codes_column
 
 # Days with a four-digit year: the most rows that a table keyed by date_key can hold. That is too many to
 # broadcast unseen, so the planner decides from the calendar's measured size.
@@ -159,16 +159,16 @@ def type_order_item_options(raw: DataFrame) -> DataFrame:
 def option_parent_match(options: DataFrame, silver_items: DataFrame) -> DataFrame:
     """Add ``_parent_order`` and ``_parent_pair``: existence among accepted lines.
 
-    Two left joins to the distinct accepted keys (orders, and order-line
-    pairs). Neither key set has a size bound, so the planner chooses the
+    Two left joins to the distinct accepted keys (order-line pairs, and their
+    orders). Neither key set has a size bound, so the planner chooses the
     strategy from measured sizes (broadcast when small, otherwise
     sort-merge with skewed partitions split).
     """
     lines = accepted(silver_items).select("order_id", "lineitem_id")
     pairs = (lines.filter(F.col("order_id").isNotNull() & F.col("lineitem_id").isNotNull())
              .distinct().withColumn("_parent_pair", F.lit(True)))
-    orders = (lines.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
-              .withColumn("_parent_order", F.lit(True)))
+    # An accepted line always has both ids.
+    orders = pairs.select("order_id").distinct().withColumn("_parent_order", F.lit(True))
     return (options.join(pairs, on=["order_id", "lineitem_id"], how="left")
             .join(orders, on="order_id", how="left")
             .withColumns({"_parent_pair": F.coalesce(F.col("_parent_pair"), F.lit(False)),
@@ -205,11 +205,10 @@ def option_value_rules() -> list[Rule]:
 def validate_option_groups(groups: DataFrame, silver_items: DataFrame) -> DataFrame:
     """Rules over option repeat groups (six typed columns and ``_source_repeat_group_size``).
 
-    The groups are expanded back to one row per occurrence, then checked
-    against the accepted Silver lines.
+    The rows of a group are alike, so each group is checked once, also against the accepted
+    Silver lines, and then expanded back to one row per occurrence.
     """
-    numbered = expand_groups(groups, "_source_repeat_group_size", "_source_repeat_occurrence_number")
-    joined = option_parent_match(numbered, silver_items)
+    joined = option_parent_match(groups, silver_items)
     c = F.col
     reasons = [
         *option_value_rules(),
@@ -217,8 +216,10 @@ def validate_option_groups(groups: DataFrame, silver_items: DataFrame) -> DataFr
         ("ORPHAN_ORDER_LINEITEM", c("order_id").isNotNull() & c("lineitem_id").isNotNull()
          & ~c("_parent_pair")),
     ]
+    checked = apply_rules(joined, reasons).drop("_parent_order", "_parent_pair")
+    numbered = expand_groups(checked, "_source_repeat_group_size", "_source_repeat_occurrence_number")
     flags = [("REPEATED_SOURCE_OCCURRENCE", c("_source_repeat_occurrence_number") > 1)]
-    return apply_rules(joined, reasons, flags).select(
+    return numbered.withColumn(FLAGS_COLUMN, codes_column(flags)).select(
         *OPTION_COLUMNS, "_source_repeat_group_size", "_source_repeat_occurrence_number",
         REASONS_COLUMN, FLAGS_COLUMN, STATUS_COLUMN)
 
