@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GAP = "\0"  # stands for unknown text between known letters
+PLACED_AT_ONCE = 256  # matches whose places are found together
 MOST_FORMS = 64  # ways to spell a match that are told apart
 
 
@@ -105,7 +106,7 @@ def spans(text: Column, rule: Rule) -> Column:
                      F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
 
     def placed(pair: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,text:string>>").alias("out"))
+        from_here = lambda at: F.struct(at.alias("at"), F.array().cast("array<struct<start:int,end:int,text:string>>").alias("out"))
 
         def step(done: Column, item: Column) -> Column:
             begin = done["at"] + item["between"]
@@ -113,8 +114,15 @@ def spans(text: Column, rule: Rule) -> Column:
             return F.struct(end.alias("at"), F.concat(done["out"], F.array(F.struct(
                 begin.alias("start"), end.alias("end"), item["found"].alias("text")))).alias("out"))
 
+        def block(done: Column, items: Column) -> Column:
+            some = F.aggregate(items, from_here(done["at"]), step)
+            return F.struct(some["at"].alias("at"), F.concat(done["out"], some["out"]).alias("out"))
+
+        # Adding to an array copies it, so the matches are placed in blocks, and the whole array grows by a block at a time.
         matches = F.slice(F.arrays_zip(pair["between"], pair["found"]), F.lit(1), F.size(pair["found"]))
-        return F.aggregate(matches, start, step, lambda done: done["out"])
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(pair["found"]) / PLACED_AT_ONCE).cast("int")),
+                             lambda b: F.slice(matches, b * PLACED_AT_ONCE + 1, F.lit(PLACED_AT_ONCE)))
+        return F.aggregate(blocks, from_here(F.lit(0)), block, lambda done: done["out"])
 
     value = lambda m: F.regexp_extract(m["text"], rule.pattern, rule.value) if rule.value else m["text"]
     kept = F.filter(F.transform(F.array(sizes), placed)[0], lambda m: F.length(value(m)) >= rule.least)

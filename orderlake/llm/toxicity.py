@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 
 from .arrays import text_blocks
 
-LETTERS = 64  # letter codes: 1 begins and 2 ends a word, the others stand for characters
+LETTERS = 64  # letter codes: 1 begins and 2 ends a word, a to z and the digits have one each, other characters share the rest
+CODES = np.array([*range(3), *[39 + i % 25 for i in range(3, 128)]], np.int32)
+CODES[ord("a"):ord("z") + 1] = np.arange(3, 29)
+CODES[ord("0"):ord("9") + 1] = np.arange(29, 39)
 DECAY = 0.6  # per letter that a subsequence spans
 STEPS = [(a, b) for a in range(1, 4) for b in range(1, 5 - a)]  # between the letters of a subsequence
 TRAINING_TEXTS = 2_000  # most labelled texts of each class that the machine learns from
@@ -46,7 +49,7 @@ def words_of(text: str) -> list[str]:
 def subsequences(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """For each pair of steps: the word's index and the code of every subsequence, and the weight of them all."""
     flat = np.frombuffer("".join(f"\x01{w}\x02" for w in words).encode("utf-32-le"), np.uint32)
-    code = np.where(flat < 3, flat, 3 + flat % (LETTERS - 3)).astype(np.int32)
+    code = np.where(flat < 128, CODES[np.minimum(flat, 127)], 39 + flat % 25).astype(np.int32)
     word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)) + 2)
     for a, b in STEPS:
         inside = np.flatnonzero(word[a + b:] == word[:len(word) - a - b])
@@ -147,9 +150,18 @@ def fit_sigmoid(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def train(texts: list[str], labels: list[int]) -> ToxicityModel:
     """Learn from labelled texts (1: toxic). Without texts of both classes every word scores alike."""
+    return train_on_words([distinct_words(t) for t in texts], labels)
+
+
+def distinct_words(text: str | None) -> list[str]:
+    return sorted(set(words_of(text or "")))
+
+
+def train_on_words(word_lists: Iterable[Iterable[str]], labels: list[int]) -> ToxicityModel:
+    """:func:`train` on the distinct words of each text."""
     y = np.array(labels)
     same: dict[str, str] = {}  # one object for each distinct word
-    bags = [[same.setdefault(w, w) for w in sorted(set(words_of(t)))] for t in texts]
+    bags = [[same.setdefault(w, w) for w in words] for words in word_lists]
     toxic = Counter(w for bag, label in zip(bags, labels) if label for w in bag)
     clean = Counter(w for bag, label in zip(bags, labels) if not label for w in bag)
     n_toxic, n_clean = int(y.sum()), int((1 - y).sum())
@@ -200,13 +212,17 @@ def train_on_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, lab
                     texts: int = TRAINING_TEXTS) -> ToxicityModel:
     """Train on at most ``texts`` labelled texts of each class, chosen by a hash of ``key``.
 
-    Only this bounded sample is broadcast and reaches the driver; rows without a label are left out.
+    Only the distinct words of this bounded sample reach the driver; rows without a label are left out.
     """
+    @F.pandas_udf("array<string>")
+    def words(texts: pd.Series) -> pd.Series:
+        return texts.map(distinct_words)
+
     some = [labels.where(F.col(label) == value).select(F.col(key).alias("_key"), F.col(label).alias("_label"))
             .orderBy(F.xxhash64("_key"), "_key").limit(texts) for value in (0, 1)]
-    rows = docs.join(F.broadcast(some[0].union(some[1])), F.col(key) == F.col("_key")).select("_key", text, "_label").collect()
-    rows.sort(key=lambda r: (r[0], r[1] or ""))
-    return train([r[1] or "" for r in rows], [r[2] for r in rows])
+    rows = docs.join(F.broadcast(some[0].union(some[1])), F.col(key) == F.col("_key")).select("_key", words(text), "_label").collect()
+    rows.sort(key=lambda r: (r[0], r[1]))
+    return train_on_words((r[1] for r in rows), [r[2] for r in rows])
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

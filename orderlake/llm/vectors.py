@@ -27,7 +27,7 @@ LIST_ROWS = 2_000  # vectors aimed at in one inverted list
 MOST_LISTS = 4_096
 SUBSPACES = 8
 CODES = 64  # per subspace
-PROBE_SLACK = 0.2  # share of the link radius by which a list may lie behind the nearest one
+PROBE_SLACK = 0.2  # share of the link radius by which a list may lie behind the nearest one; with 1 no link can be lost
 BLOCK_ROWS = 2_000  # vectors of a list compared with as many others in one task
 
 LINKS, EDGE = 0, 1  # kinds of rows found: a vector and its number of links, or two linked vectors
@@ -69,7 +69,7 @@ class Quantiser:
         error = sum(((p - b[c]) ** 2).sum(axis=1) for p, b, c in zip(parts, self.books, codes))
         return np.stack(codes, axis=1).astype(np.uint8), np.sqrt(error)
 
-    def probes(self, x: np.ndarray) -> list[np.ndarray]:
+    def probes(self, x: np.ndarray, slack: float) -> list[np.ndarray]:
         """Home list of each vector, then the other lists whose border is near enough."""
         size = (self.centres ** 2).sum(axis=1)
         out = []
@@ -77,7 +77,7 @@ class Quantiser:
             away = size - 2 * x[k:k + 500] @ self.centres.T  # squared distance, less the same for all lists
             home = away.argmin(axis=1)
             between = np.sqrt(np.maximum(size + size[home, None] - 2 * self.centres[home] @ self.centres.T, 1e-12))
-            near = away - away.min(axis=1, keepdims=True) <= 2 * between * PROBE_SLACK * self.radius
+            near = away - away.min(axis=1, keepdims=True) <= 2 * between * slack * self.radius + 1e-6
             near[np.arange(len(home)), home] = False
             out += [np.concatenate(([h], np.flatnonzero(row))) for h, row in zip(home, near)]
         return out
@@ -153,13 +153,17 @@ def compare(rows: pd.DataFrame, quantiser: Quantiser, least_cosine: float) -> pd
     return pd.DataFrame(np.array(counts + edges, np.int64).reshape(-1, 3), columns=["kind", "a", "b"])
 
 
-def near_vectors(table: DataFrame, key: str, vector: str, group: str, least_cosine: float) -> DataFrame:
+def near_vectors(table: DataFrame, key: str, vector: str, group: str, least_cosine: float,
+                 slack: float = PROBE_SLACK) -> DataFrame:
     """Link vectors of the same ``group`` whose cosine is at least ``least_cosine``.
 
     Returns one row per row of ``table``: ``key``, ``n_links`` (other vectors
     linked directly, copies included), ``component_id`` (the smallest key reachable by
     links) and ``kept`` (whether that is the row itself). A vector that is null, empty, zero or has null or
     non-finite components, or whose group is null, links with nothing. All vectors must have the same length.
+
+    A link is found if its vectors share a list that both probe. ``slack`` says how far behind the nearest list these may lie; 1 finds every link, at the
+    cost of more comparisons.
     """
     members = unit_vectors(table, key, vector, group)
     units = stage(members.groupBy("grp", "unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")), name="vectors")
@@ -174,7 +178,7 @@ def near_vectors(table: DataFrame, key: str, vector: str, group: str, least_cosi
     @F.pandas_udf("array<int>")
     def probed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for units_ in batches:
-            yield pd.Series(quantiser.probes(np.stack(units_.to_numpy()).astype(float)) if len(units_) else [])
+            yield pd.Series(quantiser.probes(np.stack(units_.to_numpy()).astype(float), slack) if len(units_) else [])
 
     listed = stage(units.withColumn("probes", probed("unit")).withColumn("home", F.col("probes")[0]), name="vectors")
     asking = listed.select("*", F.explode("probes").alias("list"))

@@ -43,3 +43,9 @@ def test_spans_match_a_scan_of_every_text(spark):
         else:
             assert row.clean == row.text
     assert find_secrets(frame.limit(0), "doc_id", "text").count() == 0
+
+
+def test_a_text_with_very_many_secrets(spark):
+    text = "0123456789abcdef " * 100_000  # made up for the test
+    found = find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"), "doc_id", "text").first().secrets
+    assert [(s.start, s.end) for s in found] == [(17 * i, 17 * i + 16) for i in range(100_000)]

@@ -35,3 +35,10 @@ def test_unseen_texts_and_disguised_insults_are_recognised(spark):
 def test_one_class_or_no_labels_give_one_score():
     for texts, labels in (([], []), (["a b"], [0]), (["a b"], [1])):
         assert len(set(train(texts, labels).score(["x", "", "a b"], {}))) == 1
+
+
+def test_numbers_are_not_taken_for_insults():
+    rows = labelled_texts(400, 5)  # with another made-up insult, whose letters once had the codes of digits
+    model = train([t.replace("blorgface", "mopsurn").replace("Zwackhead!", "mopsurn") for _, t, _ in rows], [r[2] for r in rows])
+    insult, number = model.score(["such a mopsurn today", "order number 0236851 shipped"], {})
+    assert insult >= 0.7 and number < 0.5

@@ -49,3 +49,12 @@ def test_links_match_the_cosines_of_all_pairs(spark):
     assert sum(got[i] == want[i] for i in want) >= 0.97 * len(want)
     assert all(got[i] == (0, i, True) for i in range(7000, 7007))
     assert near_vectors(frame.limit(0), "vec_id", "embedding", "label", 0.93).count() == 0
+
+
+def test_full_slack_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr("orderlake.llm.vectors.LIST_ROWS", 40)
+    rng = np.random.default_rng(8)
+    rows = [(i, v, 0) for i, v in enumerate(made_up_vectors(rng, 80, 15, 0.045, 16))]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(frame, "vec_id", "embedding", "label", 0.93, slack=1).collect()}
+    assert got == by_all_pairs(rows, 0.93)
