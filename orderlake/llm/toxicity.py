@@ -214,15 +214,15 @@ def train_on_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, lab
 
     Only the distinct words of this bounded sample reach the driver; rows without a label are left out.
     """
-    @F.pandas_udf("array<string>")
+    @F.pandas_udf("string")
     def words(texts: pd.Series) -> pd.Series:
-        return texts.map(distinct_words)
+        return texts.map(distinct_words).str.join(" ")
 
     some = [labels.where(F.col(label) == value).select(F.col(key).alias("_key"), F.col(label).alias("_label"))
             .orderBy(F.xxhash64("_key"), "_key").limit(texts) for value in (0, 1)]
     rows = docs.join(F.broadcast(some[0].union(some[1])), F.col(key) == F.col("_key")).select("_key", words(text), "_label").collect()
     rows.sort(key=lambda r: (r[0], r[1]))
-    return train_on_words((r[1] for r in rows), [r[2] for r in rows])
+    return train_on_words((r[1].split() for r in rows), [r[2] for r in rows])
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
