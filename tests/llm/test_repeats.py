@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from orderlake.llm.repeats import BLOCK_WINDOWS, remove_repeats, seeded_passages
+from orderlake.llm.repeats import BLOCK_WINDOWS, remove_repeats, repeated_factors, seeded_passages
 
 
 def by_windows(docs, window):
@@ -46,9 +46,30 @@ def test_removed_words_match_a_comparison_of_all_windows(spark):
         assert got == by_windows(docs, 12)
 
 
+def test_factors_stand_in_their_source(spark):
+    docs = made_up_documents(7)
+    words = {d: (t or "").split() for d, t in docs}
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    factors = repeated_factors(frame, "doc_id", "text", 12, 5).collect()
+    covered = {d: set() for d in words}
+    for f in factors:
+        assert f.source < f.doc and f.end - f.start >= 12
+        assert words[f.doc][f.start:f.end] == words[f.source][f.source_start:f.source_start + f.end - f.start]
+        covered[f.doc].update(range(f.start, f.end))
+    assert {d: len(c) for d, c in covered.items()} == {d: gone for d, (_, _, gone) in by_windows(docs, 12).items()}
+
+
+def test_a_copied_text_is_one_factor(spark):
+    text = " ".join(f"w{i}" for i in range(400))
+    docs = spark.createDataFrame([(1, text), (2, f"new {text} end")], "doc_id long, text string").coalesce(1)
+    factors = repeated_factors(docs, "doc_id", "text").collect()
+    assert {(f.doc, f.source, f.source_start - f.start) for f in factors} == {(2, 1, -1)}
+    assert (min(f.start for f in factors), max(f.end for f in factors)) == (1, 401)
+
+
 def test_empty_table_and_clashing_columns(spark):
-    frame = spark.createDataFrame([(1, "a b", "old")], "doc_id long, text string, kept string")
-    assert remove_repeats(frame, "doc_id", "text").select("doc_id", "kept").collect() == [(1, "a b")]
+    frame = spark.createDataFrame([(1, "a b", "old", 5)], "doc_id long, text string, kept string, _factors int")
+    assert remove_repeats(frame, "doc_id", "text").select("doc_id", "kept", "_factors").collect() == [(1, "a b", 5)]
     assert remove_repeats(frame.limit(0), "doc_id", "text").count() == 0
 
 
