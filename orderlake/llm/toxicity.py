@@ -33,7 +33,7 @@ TRAINING_TEXTS = 2_000  # most labelled texts of each class that the machine lea
 LANDMARKS = 300
 TELLING = 20.0  # log-likelihood ratio from which a word alone tells toxic texts from clean ones
 NEGATIVES = 10_000  # most clean words of each kind that it learns from: common ones, and near misses
-BLOCK = 10_000  # words whose subsequences are held at a time
+BLOCK = 2_000  # words whose subsequences or kernel values are held at a time
 CACHED_WORDS = 400_000
 
 PUNCTUATION = re.compile(r"[^\w\s]+|_+")
@@ -105,17 +105,24 @@ def kernel_to(words: list[str], landmarks: list[str]) -> np.ndarray:
         np.add.at(features, (np.searchsorted(codes, code), word), weight)
     features /= norms(landmarks)
     out = np.zeros((len(words), len(landmarks)), np.float32)
-    for k in range(0, len(words), 2_000):
-        for word, code, weight in subsequences(words[k:k + 2_000]):
-            at = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
-            shared = codes[at] == code
-            word, at = word[shared], at[shared]
-            if len(word):
-                first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
-                out[k + word[first]] += weight * np.add.reduceat(features[at], first, axis=0)
+    for word, code, weight in subsequences(words):
+        at = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
+        shared = codes[at] == code
+        word, at = word[shared], at[shared]
+        if len(word):
+            first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
+            out[word[first]] += weight * np.add.reduceat(features[at], first, axis=0)
     return out / norms(words)[:, None]
 
 
+def projected(words: list[str], landmarks: list[str], whiten: np.ndarray) -> np.ndarray:
+    """Coordinates of each word in the space that the landmarks span, and a constant last column."""
+    x = np.ones((len(words), whiten.shape[1] + 1))
+    for k in range(0, len(words), BLOCK):
+        x[k:k + BLOCK, :-1] = kernel_to(words[k:k + BLOCK], landmarks) @ whiten
+    return x
+
+
 def association(toxic: int, clean: int, n_toxic: int, n_clean: int) -> float:
     """Log-likelihood ratio of a word that is commoner in toxic texts than in clean ones, else 0."""
     share = (toxic + clean) / (n_toxic + n_clean)
@@ -130,9 +137,14 @@ def fit_machine(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float
     """Linear support vector machine with squared hinge loss by Newton steps; the last column of ``x`` is constant."""
     w = np.zeros(x.shape[1])
     for _ in range(30):
-        active = y * (x @ w) < 1
-        xa, ca = x[active], weight[active]
-        step = np.linalg.solve((xa * ca[:, None]).T @ xa + penalty * np.eye(len(w)), (xa * ca[:, None]).T @ y[active])
+        active = np.flatnonzero(y * (x @ w) < 1)
+        curve, pull = penalty * np.eye(len(w)), np.zeros(len(w))
+        for k in range(0, len(active), BLOCK):
+            rows = active[k:k + BLOCK]
+            weighted = (x[rows] * weight[rows, None]).T
+            curve += weighted @ x[rows]
+            pull += weighted @ y[rows]
+        step = np.linalg.solve(curve, pull)
         if np.abs(step - w).max() < 1e-6:
             break
         w = step
@@ -184,12 +196,10 @@ def train_on_words(word_lists: Iterable[Iterable[str]], labels: list[int]) -> To
     model = None
     for _ in range(3):
         positives = list(witnesses)
-        x = kernel_to(positives + negatives, landmarks) @ whiten
-        x = np.concatenate((x, np.ones((len(x), 1))), axis=1)
         sign = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
         # A word weighs as many texts as it stands for, and both classes weigh alike.
         weight = np.array([witnesses[w] * n_clean / n_toxic for w in positives] + [clean[w] for w in negatives], float)
-        w = fit_machine(x, sign, weight)
+        w = fit_machine(projected(positives + negatives, landmarks, whiten), sign, weight)
         alpha, table = whiten @ w[:-1], np.zeros(LETTERS ** 3)
         scale = alpha / norms(landmarks)
         for word, code, step in subsequences(landmarks):
