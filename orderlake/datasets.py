@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .context import RunContext
 from .functions.sqltext import with_views
-from .plans import audit, baskets, customer_history, customers, gold, incremental, jobs, landing, profiling, reports, silver, table_load
+from .plans import audit, baskets, customer_history, customers, gold, incremental, jobs, landing, prices, profiling, reports, silver, table_load
 from .plans.workload import OrderWorkload
 from .session import apply_session_defaults, new_run_folder
 from .sources.snapshots import read_snapshot
@@ -603,6 +603,11 @@ def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return baskets.items_bought_together(workload(spark, root, LINES).fact_order_line)
 
 
+@dataset
+def item_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return prices.item_price_history(workload(spark, root, LINES).fact_order_line)
+
+
 @dataset
 def item_performance(spark: SparkSession, root: str) -> DataFrame:
     return reports.item_performance(workload(spark, root, LINES).fact_order_line)
@@ -614,6 +619,7 @@ def daypart_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 ITEMS_BOUGHT_TOGETHER_SQL = _sql(f"SELECT * FROM ({baskets.ITEMS_BOUGHT_TOGETHER_SQL})")
+ITEM_PRICE_HISTORY_SQL = _sql(f"SELECT * FROM ({prices.ITEM_PRICE_HISTORY_SQL})")
 ITEM_PERFORMANCE_SQL = _sql(reports.ITEM_PERFORMANCE_SQL)
 DAYPART_SALES_SQL = _sql(reports.DAYPART_SALES_SQL)
 DAILY_ORDER_RUN_SQL = _sql(jobs.DAILY_ORDER_RUN_SQL)

@@ -34,7 +34,7 @@ CASES = ["silver_date_dim", "silver_order_items", "silver_order_item_options", "
          "gold_fact_order", "gold_daily_sales", "gold_customer_daily_clv", "gold_customer_profile",
          "monthly_sales", "location_performance", "loyalty_performance", "clv_tier_summary", "rfm_segment_summary",
          "column_profile", "candidate_key_checks", "price_quantity_comparison", "workflow_run_audit",
-         "landed_file_fingerprints", "silver_quality_code_counts"]
+         "landed_file_fingerprints", "silver_quality_code_counts", "item_price_history"]
 
 
 @pytest.mark.parametrize("name", CASES)
