@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .context import RunContext
 from .functions.sqltext import with_views
-from .plans import audit, baskets, customer_history, customers, gold, incremental, jobs, landing, prices, profiling, reports, silver, table_load
+from .plans import (audit, baskets, churn, customer_history, customers, gold, incremental, jobs, landing, prices,
+                    profiling, reports, silver, table_load)
 from .plans.workload import OrderWorkload
 from .session import apply_session_defaults, new_run_folder
 from .sources.snapshots import read_snapshot
@@ -216,6 +217,11 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return customer_history.cohort_retention(workload(spark, root, ORDERS).fact_order)
 
 
+@dataset
+def customer_churn_prediction(spark: SparkSession, root: str) -> DataFrame:
+    return churn.churn_prediction(workload(spark, root, ORDERS).fact_order, RunContext())
+
+
 CUSTOMER_SNAPSHOT_BACKFILL_SQL = _sql(customer_history.CUSTOMER_HISTORY_SQL)
 CUSTOMER_COHORT_RETENTION_SQL = _sql(f"SELECT * FROM ({customer_history.COHORT_RETENTION_SQL})")
 
