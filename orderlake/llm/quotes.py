@@ -5,7 +5,8 @@ of its paragraphs, lines and sentences, are normalised and hashed, and joined to
 with a passage of its own of the same hash. So a quote is found if it is whole or partial, wrapped anew, or
 mixed with quotes of other messages, but not if it holds only parts of lines and sentences. A message answers
 the one that its longest passage comes from, at the lowest level where any is found. Following the answers up to
-the first message gives conversations in order of reply, and quotes are left out of their texts.
+the first message gives conversations in order of reply, and quotes are left out of their texts, as are the lines
+that introduce them ("On Monday, Ann wrote:").
 """
 
 from __future__ import annotations
@@ -16,9 +17,12 @@ from pyspark.sql import functions as F
 from ..sources.staging import stage
 
 SIGNS = r"^(?:[ \t]*>)*"
+# A line that says who wrote the quote behind it, one level deeper, with one empty line between them at most.
+ATTRIBUTION = (r"(?m)^((?:[ \t]*>)*+)[^\n>][^\n]*\b(?:wrote|schrieb|a écrit|escribió)\b[^\n:]{0,80}:[ \t]*\r?\n"
+               r"(?=(?:[ \t>]*\r?\n)?\1[ \t]*>)")
 SENTENCE_END = r"(?<=[.!?])(?=\s)|(?<=[。！？])"
 STOP = "\x02"  # put behind each sentence
-LEAST_LETTERS = 20  # a shorter passage tells its message only if it is a good part of the quote
+LEAST_LETTERS = 20
 LEAST_SHARE = 0.25
 PERIOD = 4_096  # ids between two marks when the latest earlier message is looked up
 
@@ -28,7 +32,7 @@ def levels(text: Column) -> Column:
 
     ``runs`` has an empty line for each line of another level, so that what these part stays apart.
     """
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), lambda line: F.struct(
+    lines = F.transform(F.split(F.regexp_replace(F.coalesce(text, F.lit("")), ATTRIBUTION, ""), r"\r?\n"), lambda line: F.struct(
         F.regexp_count(F.regexp_extract(line, SIGNS, 0), F.lit(">")).alias("level"),
         F.regexp_replace(line, SIGNS + " ?", "").alias("words")))
 
@@ -94,9 +98,13 @@ def threads(links: DataFrame) -> DataFrame:
     return done.drop("open").withColumnRenamed("up", "conversation")
 
 
-def conversations(messages: DataFrame, key: str, text: str) -> DataFrame:
+def conversations(messages: DataFrame, key: str, text: str, least_letters: int = LEAST_LETTERS,
+                  least_share: float = LEAST_SHARE) -> DataFrame:
     """Build conversations from ``messages``, whose ``key`` is a unique integer that grows with the time of sending.
 
+    A quoted passage with fewer letters than ``least_letters``, such as "Thanks!", tells its message only if it is at least
+    ``least_share`` of all that is quoted at its level. With ``least_letters`` of 0 every passage does.
+
     Returns one row per message: ``conversation`` (``key`` of its first message),
     ``depth`` (answers between the two), ``key``, ``reply_to`` and ``text`` without quotes. A message that quotes nothing
     known, or is null or empty, starts a conversation. Rows with a null key are left out.
@@ -109,7 +117,7 @@ def conversations(messages: DataFrame, key: str, text: str) -> DataFrame:
                                 hashed.alias("levels")), name="quotes")
     parts = (parsed.select("id", F.explode("levels").alias("n"))
              .select("id", "n.level", F.array_max("n.passages.size").alias("all"), F.explode("n.passages").alias("p"))
-             .select("id", "level", "p.hash", "p.size", (F.col("p.size") >= F.least(F.lit(LEAST_LETTERS), F.col("all") * LEAST_SHARE)).alias("telling")))
+             .select("id", "level", "p.hash", "p.size", (F.col("p.size") >= F.least(F.lit(least_letters), F.col("all") * least_share)).alias("telling")))
     found = (latest_before(parts.where("level > 0 and telling").drop("telling"), parts.where("level = 0").select("hash", "id"))
              .where("found is not null"))
     matched = found.groupBy("id", "level", "found").agg(F.max("size").alias("longest"), F.sum("size").alias("size"))

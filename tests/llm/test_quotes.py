@@ -36,3 +36,21 @@ def test_partial_and_interleaved_quotes_are_linked(spark):
            for r in conversations(spark.createDataFrame(rows, "id long, text string"), "id", "text").collect()}
     assert got == {1: (1, None), 2: (2, None), 3: (3, None), 10: (1, 1), 11: (1, 1), 12: (1, 1), 13: (2, 2),
                    14: (14, None), 15: (2, 13)}
+
+
+def test_lines_that_introduce_quotes_are_left_out(spark):
+    # The messages are made up for the test.
+    rows = [(1, "Is the hall free in May?"), (2, "Yes.\n\nOn 3 May 2024, Ann wrote:\n\n> Is the hall free in May?"),
+            (3, "Danke!\nAm 4. Mai 2024 um 10:30 schrieb Bo:\n> Yes.\n>\n> On 3 May 2024, Ann wrote:\n>> Is the hall free in May?"),
+            (4, "This is what the mayor wrote:\nnothing."), (5, "The mayor wrote:\n\n\n> Is the hall free in May?")]
+    got = {r.id: (r.reply_to, r.text.strip())
+           for r in conversations(spark.createDataFrame(rows, "id long, text string"), "id", "text").collect()}
+    assert got == {1: (None, "Is the hall free in May?"), 2: (1, "Yes."), 3: (2, "Danke!"),
+                   4: (None, "This is what the mayor wrote:\nnothing."), 5: (1, "The mayor wrote:")}
+
+
+def test_short_passages_can_be_let_tell_their_message(spark):
+    rows = [(1, "Come at six.\nNoon?"), (2, "Ok\n> Words that no message of this table has in it, and many more of them\n> Noon?")]
+    frame = spark.createDataFrame(rows, "id long, text string")
+    parent = lambda **limits: {r.id: r.reply_to for r in conversations(frame, "id", "text", **limits).collect()}[2]
+    assert parent() is None and parent(least_letters=0) == 1
