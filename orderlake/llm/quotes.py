@@ -11,6 +11,8 @@ that introduce them ("On Monday, Ann wrote:").
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from ..sources.staging import stage
 
 SIGNS = r"^(?:[ \t]*>)*"
 # A line that says who wrote the quote behind it, one level deeper, with one empty line between them at most.
-ATTRIBUTION = (r"(?m)^((?:[ \t]*>)*+)[^\n>][^\n]*\b(?:wrote|schrieb|a écrit|escribió)\b[^\n:]{0,80}:[ \t]*\r?\n"
+WROTE = ("wrote", "schrieb", "a écrit", "escribió")
+ATTRIBUTION = (rf"(?m)^((?:[ \t]*>)*+)[^\n>][^\n]*\b(?:{'|'.join(WROTE)})\b[^\n:]{{0,80}}:[ \t]*\r?\n"
                r"(?=(?:[ \t>]*\r?\n)?\1[ \t]*>)")
 SENTENCE_END = r"(?<=[.!?])(?=\s)|(?<=[。！？])"
 STOP = "\x02"  # put behind each sentence
@@ -27,12 +30,17 @@ LEAST_SHARE = 0.25
 PERIOD = 4_096  # ids between two marks when the latest earlier message is looked up
 
 
+def without_attributions(text: Column) -> Column:
+    """``text`` without the lines that introduce a quote; one without any of their words is not searched for them."""
+    return F.when(reduce(Column.__or__, [F.contains(text, F.lit(word)) for word in WROTE]), F.regexp_replace(text, ATTRIBUTION, "")).otherwise(text)
+
+
 def levels(text: Column) -> Column:
     """The words of each quote level in ``text``, lowest level first: array of (``level``, ``words``, ``runs``); level 0 is its own.
 
     ``runs`` has an empty line for each line of another level, so that what these part stays apart.
     """
-    lines = F.transform(F.split(F.regexp_replace(F.coalesce(text, F.lit("")), ATTRIBUTION, ""), r"\r?\n"), lambda line: F.struct(
+    lines = F.transform(F.split(without_attributions(F.coalesce(text, F.lit(""))), r"\r?\n"), lambda line: F.struct(
         F.regexp_count(F.regexp_extract(line, SIGNS, 0), F.lit(">")).alias("level"),
         F.regexp_replace(line, SIGNS + " ?", "").alias("words")))
 
