@@ -1,9 +1,12 @@
 """Document fingerprints by winnowing.
 
-Every run of ``GRAM`` words is hashed, rolling on by one word, and from every
-``WINDOW`` consecutive hashes the smallest is chosen, the rightmost if several are
+Every word is hashed once. The hash of a run of ``GRAM`` words is rolled together from those of its
+words (a cyclic polynomial), and from every ``WINDOW`` consecutive runs the smallest hash is chosen, the rightmost if several are
 equal. Two texts that share ``GRAM + WINDOW - 1`` words in a row thus always share a
 chosen hash. Each chosen hash is kept with its position.
+
+Text without spaces, as in Chinese or in encoded data, has no words. So in a word of more than ``LONGEST_WORD``
+characters, every run of ``CHARACTERS`` characters counts as a word.
 """
 
 from __future__ import annotations
@@ -14,8 +17,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.ranking import SortKey, global_rank
+from ..sources.staging import stage
+
 GRAM = 2
 WINDOW = 4
+LONGEST_WORD = 40
+CHARACTERS = 8
 PLACES = 1 << 26  # the low bits hold the position, counted down so that the rightmost of equal hashes is the smallest
 NEIGHBOURS = 256  # ids in a bucket of consecutive documents
 SPACES = r"[ \t-\r]+"
@@ -27,7 +35,8 @@ def fingerprint(text: Column) -> Column:
     Words are separated by ASCII white space. A text with fewer words than a gram
     is one gram, one with fewer grams than a window is one window; a null text counts as empty.
     """
-    return _bound(F.split(F.coalesce(text, F.lit("")), SPACES), _chosen)
+    words = F.split(F.coalesce(text, F.lit("")), SPACES)
+    return _bound(_bound(words, word_hashes), _chosen)
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -35,11 +44,30 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def word_hashes(words: Column) -> Column:
+    """The hash of each word, and for a very long one those of its runs of characters."""
+    long = lambda word: F.length(word) > LONGEST_WORD
+    runs = lambda word: _bound(F.transform(F.split(word, ""), lambda c: F.xxhash64(c)), lambda hashed: rolled(hashed, CHARACTERS))
+    parts = F.transform(words, lambda word: F.when(long(word), runs(word)).otherwise(F.array(F.xxhash64(word))))
+    return F.when(F.exists(words, long), F.flatten(parts)).otherwise(F.transform(words, lambda word: F.xxhash64(word)))
+
+
+def rolled(hashes: Column, length: int) -> Column:
+    """The hash of every run of ``length`` neighbours; all of them together if there are fewer."""
+    def add(run: Column, following: Column) -> Column:
+        turned = F.shiftleft(run, 1).bitwiseOR(F.shiftrightunsigned(run, 63))
+        return turned.bitwiseXOR(F.coalesce(following, F.lit(0)))
+
+    runs = hashes
+    for k in range(1, length):
+        runs = F.zip_with(runs, F.slice(hashes, F.lit(k + 1), F.size(hashes)), add)
+    return F.slice(runs, F.lit(1), F.greatest(F.size(hashes) - (length - 1), F.lit(1)))
+
+
 def _chosen(words: Column) -> Column:
     grams = F.greatest(F.size(words) - (GRAM - 1), F.lit(1))
-    least = F.transform(words, lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, GRAM)])
-                        .bitwiseAND(F.lit(-PLACES)).bitwiseOR((F.lit(-1) - i).bitwiseAND(F.lit(PLACES - 1))))
-    least = F.slice(least, F.lit(1), grams)
+    least = F.transform(rolled(words, GRAM), lambda run, i: run.bitwiseAND(F.lit(-PLACES))
+                        .bitwiseOR((F.lit(-1) - i).bitwiseAND(F.lit(PLACES - 1))))
     span = 1
     while span < WINDOW:  # the minimum over twice as many hashes in each step
         least = _bound(least, partial(_paired_minima, span))
@@ -70,15 +98,13 @@ def likeness(a: Column, b: Column) -> Column:
 def previous_buckets(heads: DataFrame) -> DataFrame:
     """For each ``bucket`` the one before it (``previous``), and for the first one the last.
 
-    Buckets are ordered within groups of 4,096, and only the groups' ends are ordered all together.
+    They are ranked range by range, so that no task orders them all, however far apart the ids are.
     """
-    grouped = heads.withColumn("part", F.floor(F.col("bucket") / 4096))
-    ends = grouped.groupBy("part").agg(F.max("bucket").alias("end"))
-    last = ends.agg(F.max("end").alias("last"))
-    before = ends.select("part", F.lag("end").over(Window.orderBy("part")).alias("end_before"))
-    inner = F.lag("bucket").over(Window.partitionBy("part").orderBy("bucket"))
-    return (grouped.withColumn("inner", inner).join(before, "part").crossJoin(F.broadcast(last))
-            .select(*heads.columns, F.coalesce("inner", "end_before", "last").alias("previous")))
+    stored = stage(heads, name="buckets")
+    total = stored.count()
+    placed = stage(global_rank(stored, [SortKey("bucket")], "place", total=total), name="buckets")
+    before = placed.select((F.col("place") % max(total, 1) + 1).alias("place"), F.col("bucket").alias("previous"))
+    return placed.join(before, "place").drop("place")
 
 
 def with_next(docs: DataFrame, key: str, values: list[str], derived: dict[str, Column]) -> DataFrame:
@@ -86,7 +112,7 @@ def with_next(docs: DataFrame, key: str, values: list[str], derived: dict[str, C
 
     They come as columns named ``next_...``; after the last row comes the first. ``key``
     is an integer without nulls. Rows are dealt out in buckets of neighbouring keys, and each bucket also gets the
-    first row of the next one, so every text moves once and no task orders all rows.
+    first row of the next one, so no task orders all rows. A text moves once, or twice if ids are so far apart that each has a bucket.
     """
     bucket = F.floor(F.col(key) / NEIGHBOURS)
     heads = previous_buckets(docs.groupBy(bucket.alias("bucket")).agg(F.min(key).alias("first")))
