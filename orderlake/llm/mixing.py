@@ -3,16 +3,19 @@
 Documents are counted in cells of equal source, language and topic. The cells'
 tokens are raked: scaled in turn to the wanted tokens of every source, every language and
 every topic, and never above what a cell has, as no document is repeated. The raked
-share of a cell is the probability with which each of its documents is sampled.
+share of a cell is the probability with which each of its documents is sampled. This goes on
+until a pass over all targets hardly moves any tokens.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.staging import stage
+
 TOPICS = (  # the first pattern found in a text names its topic
     ("licence", r"(?i)licen[sc]ed? under|copyright|all rights reserved"),
     ("table", r"\S \| \S+ \| \S"),
@@ -20,7 +23,8 @@ TOPICS = (  # the first pattern found in a text names its topic
 )
 OTHER_TOPIC = "prose"
 PARTS = ("source", "language", "topic")
-PASSES = 6
+MOST_PASSES = 30
+TOLERANCE = 0.001  # share of the sampled tokens that the last pass may still move
 KEPT_SHARE = 0.8  # of all tokens
 EVENNESS = 0.8  # power on the shares of the corpus: 1 keeps them, 0 makes them equal
 SEED = 20
@@ -45,25 +49,36 @@ def weights_of(cells: DataFrame, targets: dict[str, DataFrame] | None, power: fl
     return {part: given[part] if part in given else tempered(cells, part, power) for part in PARTS}
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], kept_share: float = KEPT_SHARE, passes: int = PASSES) -> DataFrame:
+def wanted_tokens(weights: DataFrame, column: str, total: float) -> DataFrame:
+    """Tokens (``wanted``) of each ``value`` of ``column`` so that all together are ``total``; weights of a repeated value add up."""
+    once = weights.groupBy(F.col(column).alias("value")).agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight"))
+    together = once.agg(F.nullif(F.sum("weight"), F.lit(0.0)).alias("together"))
+    return once.crossJoin(F.broadcast(together)).select("value", (F.col("weight") / F.col("together") * total).alias("wanted"))
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], kept_share: float = KEPT_SHARE, passes: int = MOST_PASSES,
+         tolerance: float = TOLERANCE) -> DataFrame:
     """Add ``probability`` to ``cells`` (the columns of ``targets`` and ``tokens``).
 
     ``targets`` has for each column a table (column, ``weight``); weights need not
     add up to anything, and a value without one gets no tokens. Null is a value like any other.
-    A cell without tokens has probability 1.
+    A cell without tokens has probability 1. Raking ends with the first pass that moves at most ``tolerance`` of
+    the sampled tokens, or after ``passes``.
     """
+    total = float(cells.agg(F.sum("tokens")).first()[0] or 0) * kept_share
+    wanted = {column: stage(wanted_tokens(weights, column, total), name="targets") for column, weights in targets.items()}
     fitted = cells.withColumn("raked", F.col("tokens") * F.lit(kept_share))
-    total = cells.agg(F.sum("tokens").alias("total"))
-    for column, weights in targets.items():
-        wanted = (weights.crossJoin(F.broadcast(weights.agg(F.sum("weight").alias("all")))).crossJoin(F.broadcast(total))
-                  .select(F.col(column).alias("_value"),
-                          (F.col("weight") / F.col("all") * F.col("total") * kept_share).alias(f"_wanted_{column}")))
-        fitted = fitted.join(wanted, fitted[column].eqNullSafe(F.col("_value")), "left").drop("_value")
     for _ in range(passes):
-        for column in targets:
-            have = F.sum("raked").over(Window.partitionBy(column))
-            scaled = F.col("raked") * F.coalesce(F.col(f"_wanted_{column}"), F.lit(0.0)) / F.nullif(have, F.lit(0.0))
-            fitted = fitted.withColumn("raked", F.least(F.coalesce(scaled, F.lit(0.0)), F.col("tokens")))
+        fitted = fitted.withColumn("before", F.col("raked"))
+        for column, aims in wanted.items():
+            have = fitted.groupBy(F.col(column).alias("have_value")).agg(F.nullif(F.sum("raked"), F.lit(0.0)).alias("have"))
+            factors = (have.join(aims, F.col("have_value").eqNullSafe(F.col("value")), "left")
+                       .select("have_value", F.coalesce(F.col("wanted") / F.col("have"), F.lit(0.0)).alias("factor")))
+            scaled = F.least(F.col("raked") * F.col("factor"), F.col("tokens"))
+            fitted = stage(fitted.join(factors, fitted[column].eqNullSafe(F.col("have_value")))
+                           .withColumn("raked", scaled).drop("have_value", "factor"), name="cells")
+        if (fitted.agg(F.sum(F.abs(F.col("raked") - F.col("before")))).first()[0] or 0) <= tolerance * total:
+            break
     probability = F.when(F.col("tokens") > 0, F.col("raked") / F.col("tokens")).otherwise(1.0)
     return fitted.select(*cells.columns, probability.alias("probability"))
 
@@ -74,29 +89,32 @@ def draw(key: Column, seed: int = SEED) -> Column:
 
 
 def mix(docs: DataFrame, key: str, text: str, source: str, language: str, kept_share: float = KEPT_SHARE,
-        power: float = EVENNESS, targets: dict[str, DataFrame] | None = None) -> DataFrame:
+        power: float = EVENNESS, targets: dict[str, DataFrame] | None = None, topic: Column | None = None) -> DataFrame:
     """Add ``mixing`` to ``docs``: the sampling of each document, for wanted shares of sources, languages and topics.
 
     ``targets`` may have a table of weights, as for ``rake``, under ``source``, ``language`` and ``topic``, with a column
-    of that name; without one, the shares of the corpus are evened out by ``power``.
+    of that name; without one, the shares of the corpus are evened out by ``power``. ``topic`` is the topic of a document,
+    such as a column that a classifier has filled; without it, patterns in the text tell a few kinds of text apart.
 
     It holds ``topic``, ``tokens`` (words of the text, 0 if null), ``probability`` and
     ``kept``. A column named ``mixing`` is replaced. Rows with a null key share one draw.
     """
     base = docs.drop("mixing")
+    own = "_" * max(map(len, base.columns))  # begins names longer than any there is
     words = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"[^ \t-\r]+")).cast("long")
-    # Made before the join, which then need not carry texts that nobody reads.
-    marked = base.withColumns({"_topic": F.coalesce(topic_of(F.col(text)), F.lit(OTHER_TOPIC)), "_tokens": words})
-    parts = {"source": source, "language": language, "topic": "_topic"}
-    cells = (marked.select(*[F.col(c).alias(part) for part, c in parts.items()], F.col("_tokens").alias("tokens"))
-             .groupBy(*parts).agg(F.sum("tokens").alias("tokens")))
+    named = (topic_of(F.col(text)) if topic is None else topic).cast("string")
+    # Stored, so that every text is searched once.
+    marked = stage(base.withColumns({f"{own}topic": named, f"{own}tokens": words}), name="marked")
+    parts = {"source": source, "language": language, "topic": f"{own}topic"}
+    cells = stage(marked.groupBy(*[F.col(c).alias(part) for part, c in parts.items()])
+                  .agg(F.sum(f"{own}tokens").alias("tokens")), name="cells")
     raked = rake(cells, weights_of(cells, targets, power), kept_share)
-    raked = raked.select(*[F.col(part).alias(f"_raked_{part}") for part in parts], F.col("probability").alias("_probability"))
-    same = reduce(Column.__and__, [marked[c].eqNullSafe(F.col(f"_raked_{part}")) for part, c in parts.items()])
-    kept = draw(marked[key]) < F.col("_probability")
-    return marked.join(raked, same).select(*[marked[c] for c in base.columns], F.struct(
-        marked["_topic"].alias("topic"), marked["_tokens"].alias("tokens"), F.col("_probability").alias("probability"),
-        kept.alias("kept")).alias("mixing"))
+    raked = raked.select(*[F.col(part).alias(f"{own}raked_{part}") for part in parts], F.col("probability").alias(f"{own}probability"))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"{own}raked_{part}")) for part, c in parts.items()])
+    probability = F.col(f"{own}probability")
+    return marked.join(raked, same).select(*base.columns, F.struct(
+        F.col(f"{own}topic").alias("topic"), F.col(f"{own}tokens").alias("tokens"), probability.alias("probability"),
+        (draw(F.col(key)) < probability).alias("kept")).alias("mixing"))
 
 
 def missed_targets(mixed: DataFrame, source: str, language: str, kept_share: float = KEPT_SHARE, power: float = EVENNESS,
@@ -108,13 +126,11 @@ def missed_targets(mixed: DataFrame, source: str, language: str, kept_share: flo
     cells = (mixed.select(F.col(source).alias("source"), F.col(language).alias("language"), F.col("mixing.topic").alias("topic"),
                           F.col("mixing.tokens").alias("tokens"), (F.col("mixing.tokens") * F.col("mixing.probability")).alias("expected"))
              .groupBy(*PARTS).agg(F.sum("tokens").alias("tokens"), F.sum("expected").alias("expected")))
-    total = cells.agg((F.sum("tokens") * kept_share).alias("total"))
+    total = float(cells.agg(F.sum("tokens")).first()[0] or 0) * kept_share
 
     def missed(part: str, weights: DataFrame) -> DataFrame:
         have = cells.groupBy(F.col(part).alias("_value")).agg(F.sum("expected").alias("expected"), F.sum("tokens").alias("available"))
-        wanted = (weights.crossJoin(F.broadcast(weights.agg(F.sum("weight").alias("all")))).crossJoin(F.broadcast(total))
-                  .select(F.col(part).alias("value"), (F.col("weight") / F.col("all") * F.col("total")).alias("wanted")))
-        return (wanted.join(have, F.col("value").eqNullSafe(F.col("_value")), "left")
+        return (wanted_tokens(weights, part, total).join(have, F.col("value").eqNullSafe(F.col("_value")), "left")
                 .select(F.lit(part).alias("part"), "value", "wanted", F.coalesce("expected", F.lit(0.0)).alias("expected"),
                         F.coalesce("available", F.lit(0)).alias("available"))
                 .where(F.col("expected") < F.col("wanted") * (1 - tolerance)))

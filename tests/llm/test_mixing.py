@@ -46,3 +46,38 @@ def test_wanted_weights_are_met_or_reported(spark):
     chance, missed = run([("a", 3.0), ("b", 1.0)])
     assert abs(chance["a"] - 0.6) < 0.001 and abs(chance["b"] - 0.2) < 0.001 and not missed
     assert run([("a", 1.0), ("c", 1.0)])[1]["c"] == (2000, 0)
+
+
+def raked_by_hand(cells, weights, share, passes):
+    """The tokens of each cell after ``passes`` over all targets."""
+    total = share * sum(cells.values())
+    kept = {c: t * share for c, t in cells.items()}
+    for _ in range(passes):
+        for part, wanted in enumerate(weights):
+            for value, weight in wanted.items():
+                inside = [c for c in kept if c[part] == value]
+                have = sum(kept[c] for c in inside)
+                for c in inside:
+                    kept[c] = min(kept[c] * weight / sum(wanted.values()) * total / have, cells[c])
+    return kept
+
+
+def test_raking_goes_on_until_it_settles(spark):
+    # Sources and languages that nearly coincide need many passes.
+    cells = {("a", "en"): 10_000, ("a", "de"): 100, ("b", "en"): 100, ("b", "de"): 10_000}
+    weights = [{"a": 2.0, "b": 1.0}, {"en": 1.0, "de": 1.0}]
+    frame = spark.createDataFrame([(*c, t) for c, t in cells.items()], "source string, language string, tokens long")
+    targets = {part: spark.createDataFrame(list(w.items()), f"{part} string, weight double") for part, w in zip(("source", "language"), weights)}
+    out = {(r.source, r.language): r.tokens * r.probability for r in rake(frame, targets, 0.3).collect()}
+    settled, early = (raked_by_hand(cells, weights, 0.3, n) for n in (300, 2))
+    apart = lambda other: sum(abs(out[c] - other[c]) for c in cells)
+    assert apart(settled) < 0.02 * sum(settled.values()) and apart(settled) < apart(early)
+
+
+def test_repeated_targets_own_topics_and_clashing_columns(spark):
+    rows = [(i, "word " * 4, "ab"[i % 2], "en", "xy"[i % 3 // 2], i) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, _topic string, _tokens long")
+    twice = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("b", 2.0)], "source string, weight double")
+    out = mix(docs, "doc_id", "text", "source", "lang", 0.5, power=1.0, targets={"source": twice}, topic=F.col("_topic")).collect()
+    assert sorted(tuple(r)[:6] for r in out) == rows
+    assert all(r.mixing.topic == r._topic and r.mixing.tokens == 4 and abs(r.mixing.probability - 0.5) < 0.01 for r in out)
