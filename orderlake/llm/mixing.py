@@ -24,7 +24,7 @@ TOPICS = (  # the first pattern found in a text names its topic
 OTHER_TOPIC = "prose"
 PARTS = ("source", "language", "topic")
 MOST_PASSES = 30
-TOLERANCE = 0.001  # share of the sampled tokens that the last pass may still move
+TOLERANCE = 0.005  # share of the sampled tokens that the last pass may still move
 KEPT_SHARE = 0.8  # of all tokens
 EVENNESS = 0.8  # power on the shares of the corpus: 1 keeps them, 0 makes them equal
 SEED = 20
@@ -66,17 +66,17 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], kept_share: float = KE
     the sampled tokens, or after ``passes``.
     """
     total = float(cells.agg(F.sum("tokens")).first()[0] or 0) * kept_share
-    wanted = {column: stage(wanted_tokens(weights, column, total), name="targets") for column, weights in targets.items()}
     fitted = cells.withColumn("raked", F.col("tokens") * F.lit(kept_share))
+    for column, weights in targets.items():
+        aims = wanted_tokens(weights, column, total).withColumnRenamed("wanted", f"wanted_{column}")
+        fitted = fitted.join(aims, fitted[column].eqNullSafe(F.col("value")), "left").drop("value")
     for _ in range(passes):
         fitted = fitted.withColumn("before", F.col("raked"))
-        for column, aims in wanted.items():
-            have = fitted.groupBy(F.col(column).alias("have_value")).agg(F.nullif(F.sum("raked"), F.lit(0.0)).alias("have"))
-            factors = (have.join(aims, F.col("have_value").eqNullSafe(F.col("value")), "left")
-                       .select("have_value", F.coalesce(F.col("wanted") / F.col("have"), F.lit(0.0)).alias("factor")))
-            scaled = F.least(F.col("raked") * F.col("factor"), F.col("tokens"))
-            fitted = stage(fitted.join(factors, fitted[column].eqNullSafe(F.col("have_value")))
-                           .withColumn("raked", scaled).drop("have_value", "factor"), name="cells")
+        for column in targets:
+            have = fitted.groupBy(F.col(column).alias("value")).agg(F.nullif(F.sum("raked"), F.lit(0.0)).alias("have"))
+            scaled = F.coalesce(F.col("raked") * F.col(f"wanted_{column}") / F.col("have"), F.lit(0.0))
+            fitted = stage(fitted.join(have, fitted[column].eqNullSafe(F.col("value")))
+                           .withColumn("raked", F.least(scaled, F.col("tokens"))).drop("value", "have"), name="cells")
         if (fitted.agg(F.sum(F.abs(F.col("raked") - F.col("before")))).first()[0] or 0) <= tolerance * total:
             break
     probability = F.when(F.col("tokens") > 0, F.col("raked") / F.col("tokens")).otherwise(1.0)

@@ -68,7 +68,7 @@ def test_raking_goes_on_until_it_settles(spark):
     weights = [{"a": 2.0, "b": 1.0}, {"en": 1.0, "de": 1.0}]
     frame = spark.createDataFrame([(*c, t) for c, t in cells.items()], "source string, language string, tokens long")
     targets = {part: spark.createDataFrame(list(w.items()), f"{part} string, weight double") for part, w in zip(("source", "language"), weights)}
-    out = {(r.source, r.language): r.tokens * r.probability for r in rake(frame, targets, 0.3).collect()}
+    out = {(r.source, r.language): r.tokens * r.probability for r in rake(frame, targets, 0.3, tolerance=0.001).collect()}
     settled, early = (raked_by_hand(cells, weights, 0.3, n) for n in (300, 2))
     apart = lambda other: sum(abs(out[c] - other[c]) for c in cells)
     assert apart(settled) < 0.02 * sum(settled.values()) and apart(settled) < apart(early)
