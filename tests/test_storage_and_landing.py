@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,6 +8,7 @@ from orderlake.operators.quality import STATUS_COLUMN
 from orderlake.plans import audit, landing
 from orderlake.sources.manifests import read_manifests, write_manifest
 from orderlake.sources.snapshots import latest_snapshot, read_layer, write_snapshot, write_validated
+from orderlake.sources.staging import briefly_staged
 
 
 def test_snapshot_replaces_one_date_and_refuses_empty(spark, scratch):
@@ -30,6 +33,14 @@ def test_validated_write_clears_old_quarantine(spark, scratch):
     assert spark.read.parquet(f"{scratch}/quarantine/t/load_date=2024-01-01").count() == 0
 
 
+def test_a_brief_copy_is_removed_when_it_has_been_used(spark):
+    with pytest.raises(GateError), briefly_staged(spark.range(3), "brief") as copy:
+        folder = os.path.dirname(copy.inputFiles()[0].removeprefix("file://"))
+        assert os.path.exists(folder) and copy.count() == 3
+        raise GateError("stopped")
+    assert not os.path.exists(folder)
+
+
 def test_manifest_roundtrip_and_audit(spark, scratch):
     for stage in ("bronze", "silver/date_dim", "silver/order_items", "silver/order_item_options", "gold"):
         doc = {"status": "SUCCEEDED", "run_id": "r1", "load_date": "2024-01-01"}
