@@ -1,4 +1,5 @@
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from orderlake.operators.gates import GateError
 from orderlake.operators.quality import STATUS_COLUMN
 from orderlake.plans import audit, landing
 from orderlake.sources.manifests import read_manifests, write_manifest
+from orderlake.session import freed_shuffles
 from orderlake.sources.snapshots import latest_snapshot, read_layer, write_snapshot, write_validated
 from orderlake.sources.staging import briefly_staged
 
@@ -41,6 +43,17 @@ def test_a_brief_copy_is_removed_when_it_has_been_used(spark):
     assert not os.path.exists(folder)
 
 
+def test_shuffle_files_go_with_their_query(spark):
+    files = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+    before = files()
+    with freed_shuffles():
+        spark.range(1000).repartition(4, "id").write.format("noop").mode("overwrite").save()
+    waited = time.time() + 20
+    while files() > before and time.time() < waited:
+        time.sleep(0.2)
+    assert files() <= before
+
+
 def test_manifest_roundtrip_and_audit(spark, scratch):
     for stage in ("bronze", "silver/date_dim", "silver/order_items", "silver/order_item_options", "gold"):
         doc = {"status": "SUCCEEDED", "run_id": "r1", "load_date": "2024-01-01"}
