@@ -51,3 +51,10 @@ def test_an_order_of_two_customers_counts_once(spark):
     lines = line_fact(spark).withColumn("user_id", F.col("lineitem_id"))
     row = gold.daily_sales(lines).first()
     assert (row.order_count, row.identified_customer_count) == (2, 3)
+
+
+def test_stored_lines_are_shuffled_once_for_sales(spark):
+    lines = line_fact(spark).withColumn("user_id", F.col("lineitem_id"))
+    sales = gold.daily_sales(stage(lines), by_order=False)
+    assert plan(sales).count("Exchange hashpartitioning") == 1
+    assert sales.collect() == gold.daily_sales(lines).collect()
