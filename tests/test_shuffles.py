@@ -2,10 +2,11 @@
 
 from pyspark.sql import functions as F
 
-from orderlake.operators.duplicates import flag_duplicate_keys
+from orderlake.operators.duplicates import flag_duplicate_keys, repeat_groups_in_place
+from orderlake.operators.joins import split_by_keys
 from orderlake.plans import gold, silver
 from orderlake.session import apply_session_defaults
-from orderlake.sources.staging import stage
+from orderlake.sources.staging import briefly_kept, stage
 
 from helpers import ITEM_COLUMNS, OPTION_COLUMNS, calendar_2023, line, option, text_frame
 
@@ -58,3 +59,38 @@ def test_stored_lines_are_shuffled_once_for_sales(spark):
     sales = gold.daily_sales(stage(lines), by_order=False)
     assert plan(sales).count("Exchange hashpartitioning") == 1
     assert sales.collect() == gold.daily_sales(lines).collect()
+
+
+def test_rows_without_a_copy_stay_in_place_when_repeats_are_grouped(spark):
+    rows = spark.range(100, numPartitions=4).select(F.when(F.col("id") >= 2, F.col("id")).alias("k"), F.lit("x").alias("v"))
+    placed = rows.filter("k is not null").withColumn("v", F.spark_partition_id())
+    groups = repeat_groups_in_place(placed, ["k", "v"], "n")
+    assert groups.where(F.col("v") == F.spark_partition_id()).count() == 98
+    assert sorted(r.n for r in repeat_groups_in_place(rows, ["k", "v"], "n").collect()) == [1] * 98 + [2]
+
+
+def test_only_rows_near_wanted_keys_are_moved(spark):
+    rows = spark.range(100, numPartitions=4).select(F.when(F.col("id") > 0, F.col("id")).alias("k")).withColumn("at", F.spark_partition_id())
+    wanted = stage(spark.createDataFrame([(7,), (500,)], "k long"))
+    found, others = split_by_keys(rows, wanted, ["k"])
+    assert [r.k for r in found.collect()] == [7]
+    assert others.count() == 99 and others.where(F.col("at") == F.spark_partition_id()).count() == 99
+
+
+def test_option_totals_are_shuffled_once_and_count_every_repeat(spark):
+    apply_session_defaults(spark)
+    items = stage(silver.silver_order_items(text_frame(spark, ITEM_COLUMNS, [line()]), silver.silver_date_dim(calendar_2023(spark))))
+    options = stage(silver.silver_order_item_options(text_frame(spark, OPTION_COLUMNS, [option(), option(), option(option_name="Mustard")]), items))
+    totals = gold.option_summary(options)
+    assert plan(totals.repartition("order_id")).count("Exchange hashpartitioning") == 1
+    row = totals.first()
+    assert (str(row.option_revenue), row.option_quantity, row.option_row_count, row.repeated_option_occurrence_count) == ("1.50", 3, 3, 1)
+
+
+def test_kept_lines_are_not_shuffled_again_for_orders(spark):
+    with briefly_kept(line_fact(spark)) as lines:
+        assert lines.count() == 3
+        orders = gold.fact_order(lines, headers_checked=True)
+        shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+        assert shuffles(orders) == shuffles(lines.select("order_id"))
+        assert orders.count() == 2
