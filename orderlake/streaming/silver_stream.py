@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.duplicates import repeat_groups
+from ..operators.joins import broadcast_bounded
 from ..plans import gold, silver
+from ..sources.staging import stage
 from .arrivals import source_stream
 
 LINE_ROWS = "line_rows"
@@ -64,9 +66,10 @@ def start_option_stream(spark: SparkSession, incoming: str, schema, store: str,
 def current_silver_order_items(spark: SparkSession, store: str, dates: DataFrame) -> DataFrame:
     """Silver lines over every line stored so far; ``dates`` is the raw calendar (static)."""
     typed = spark.read.parquet(_folder(store, LINE_ROWS))
-    duplicated = (spark.read.parquet(_folder(store, LINE_KEYS)).groupBy("lineitem_id")
+    found = stage(spark.read.parquet(_folder(store, LINE_KEYS)).groupBy("lineitem_id")
                   .agg(F.sum("_rows").alias("_rows")).filter(F.col("_rows") > 1)
-                  .select("lineitem_id", F.lit(True).alias("_duplicate_lineitem_id")))
+                  .select("lineitem_id", F.lit(True).alias("_duplicate_lineitem_id")), name="duplicate-keys")
+    duplicated = broadcast_bounded(found, found.count())
     flagged = (typed.drop("batch_id").join(duplicated, on="lineitem_id", how="left")
                .withColumn("_duplicate_lineitem_id", F.coalesce("_duplicate_lineitem_id", F.lit(False))))
     return silver.validate_typed_order_items(flagged, silver.silver_date_dim(dates))
@@ -82,6 +85,6 @@ def current_silver_order_item_options(spark: SparkSession, store: str, items: Da
 def current_daily_sales(spark: SparkSession, line_store: str, option_store: str, dates: DataFrame) -> DataFrame:
     """Daily sales over every line and option stored so far."""
     silver_dates = silver.silver_date_dim(dates)
-    items = current_silver_order_items(spark, line_store, dates)
+    items = stage(current_silver_order_items(spark, line_store, dates), name="stream-lines")
     options = current_silver_order_item_options(spark, option_store, items)
     return gold.daily_sales(gold.fact_order_line(items, gold.option_summary(options), silver_dates))
