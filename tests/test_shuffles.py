@@ -2,10 +2,12 @@
 
 from pyspark.sql import functions as F
 
+from orderlake.context import RunContext
 from orderlake.operators.duplicates import flag_duplicate_keys, repeat_groups_in_place
 from orderlake.operators.joins import split_by_keys
-from orderlake.plans import gold, silver
+from orderlake.plans import gold, jobs, silver
 from orderlake.session import apply_session_defaults
+from orderlake.sources.snapshots import write_snapshot
 from orderlake.sources.staging import briefly_kept, stage
 
 from helpers import ITEM_COLUMNS, OPTION_COLUMNS, calendar_2023, line, option, text_frame
@@ -94,3 +96,17 @@ def test_kept_lines_are_not_shuffled_again_for_orders(spark):
         shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
         assert shuffles(orders) == shuffles(lines.select("order_id"))
         assert orders.count() == 2
+
+
+def test_kept_lines_are_shuffled_once_for_options_and_facts(spark, scratch):
+    apply_session_defaults(spark)
+    ctx = RunContext(load_date="2024-02-21")
+    dates = silver.silver_date_dim(calendar_2023(spark))
+    write_snapshot(silver.silver_order_items(text_frame(spark, ITEM_COLUMNS, [line(), line(lineitem_id="l2")]), dates),
+                   scratch, "silver", "order_items", ctx.load_date)
+    options = stage(text_frame(spark, OPTION_COLUMNS, [option(), option(lineitem_id="none")]))
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    with jobs.lines_by_order(spark, scratch, ctx) as lines:
+        matched = silver.option_parent_match(options, lines)
+        assert shuffles(matched) == 2 * shuffles(lines) + 1  # the plan names the kept lines for each of two joins
+        assert sorted((r.lineitem_id, r._parent_order, r._parent_pair) for r in matched.collect()) == [("l1", True, True), ("none", True, False)]
