@@ -98,6 +98,14 @@ def test_kept_lines_are_not_shuffled_again_for_orders(spark):
         assert orders.count() == 2
 
 
+def test_categories_of_an_order_are_moved_together_for_sales(spark):
+    lines = line_fact(spark).withColumn("item_category", F.col("lineitem_id"))
+    for sales in (gold.daily_sales(lines), gold.daily_sales(stage(lines), by_order=False)):
+        shuffles = [x for x in plan(sales).splitlines() if "Exchange hashpartitioning(order_date" in x]
+        assert len(shuffles) == 1 and "item_category" not in shuffles[0].split("REPARTITION")[0]
+        assert sorted((r.item_category, r.order_count) for r in sales.collect()) == [("l1", 1), ("l2", 1), ("l3", 1)]
+
+
 def test_kept_lines_are_shuffled_once_for_options_and_facts(spark, scratch):
     apply_session_defaults(spark)
     ctx = RunContext(load_date="2024-02-21")
