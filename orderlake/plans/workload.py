@@ -8,13 +8,14 @@ raw scans up.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..context import RunContext
 from ..operators.quality import accepted
-from ..sources.staging import stage
+from ..sources.staging import briefly_kept, stage
 from ..sources.tables import DATE_DIM, ORDER_ITEM_OPTIONS, ORDER_ITEMS, read_sources
 from . import customers, gold, silver
 
@@ -113,6 +114,13 @@ class OrderWorkload:
 
     @cached_property
     def reconciliation_checks(self) -> DataFrame:
-        return gold.reconciliation_checks(self.silver_items, self.silver_options, self.option_summary,
-                                          self.fact_order_line, self.fact_order, self.customer_measures,
-                                          self.daily_sales)
+        """The checks, run at once: option totals and fact lines are kept dealt out by order until all are done."""
+        with ExitStack() as kept:
+            summary = kept.enter_context(briefly_kept(self.option_summary))
+            summary.count()  # so that they are known to be dealt out by order
+            lines = kept.enter_context(briefly_kept(gold.fact_order_line(self.silver_items, summary, self.silver_dates)))
+            lines.count()
+            orders = self._staged(gold.fact_order(lines), "fact_order")
+            checks = gold.reconciliation_checks(self.silver_items, self.silver_options, summary, lines, orders,
+                                                customers.customer_measures(orders, self.ctx), gold.daily_sales(lines))
+            return self.spark.createDataFrame(checks.collect(), checks.schema)

@@ -1,11 +1,14 @@
 """How often rows are shuffled on their way from source rows to orders and sales."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from orderlake.context import RunContext
 from orderlake.operators.duplicates import flag_duplicate_keys, repeat_groups_in_place
 from orderlake.operators.joins import split_by_keys
 from orderlake.plans import gold, jobs, silver
+from orderlake.plans.workload import OrderWorkload
 from orderlake.session import apply_session_defaults
 from orderlake.sources.snapshots import write_snapshot
 from orderlake.sources.staging import briefly_kept, stage
@@ -118,3 +121,14 @@ def test_kept_lines_are_shuffled_once_for_options_and_facts(spark, scratch):
         matched = silver.option_parent_match(options, lines)
         assert shuffles(matched) == 2 * shuffles(lines) + 1  # the plan names the kept lines for each of two joins
         assert sorted((r.lineitem_id, r._parent_order, r._parent_pair) for r in matched.collect()) == [("l1", True, True), ("none", True, False)]
+
+
+def test_checks_keep_fact_lines_only_for_their_run(spark, scratch):
+    apply_session_defaults(spark)
+    sources = {"date_dim": calendar_2023(spark), "order_items": text_frame(spark, ITEM_COLUMNS, [line(), line(lineitem_id="l2")]),
+               "order_item_options": text_frame(spark, OPTION_COLUMNS, [option(), option()])}
+    layers = frozenset({"silver_order_items", "silver_order_item_options", "fact_order_line", "fact_order"})
+    checks = OrderWorkload(sources, stage_dir=scratch, staged=layers).reconciliation_checks.collect()
+    assert [r.passed for r in checks] == [True] * 7 and str(checks[4].left_value) == "21.00"
+    assert set(os.listdir(scratch)) == layers - {"fact_order_line"}
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
